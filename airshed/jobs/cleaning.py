@@ -81,7 +81,7 @@ def before_after_summary(spark: SparkSession, root: str, as_of: str = DEFAULT_AS
     out = out.withColumn("after", F.when(F.col("measure") == "rows", F.coalesce("after", F.lit(0.0)))
                          .otherwise(F.col("after")))
     change = F.when(F.col("before").isNull() | (F.col("before") == 0), F.lit(0.0)).otherwise(
-        100.0 * (F.col("after") - F.col("before")) / F.col("before"))
+        F.try_divide(100.0 * (F.col("after") - F.col("before")), F.col("before")))
     return out.select("station_id", "measure", "before", "after", change.alias("change_pct"))
 
 

@@ -71,7 +71,7 @@ def _zscore_step(df: DataFrame, keys, step: int, column: str, threshold: float,
                                F.stddev_pop(x).alias("_sd")])
     keep = F.when(F.col("_rows") <= min_rows, F.lit(True)).when(
         x.isNull(), F.lit(False)).when(F.col("_sd") == 0, F.lit(True)).otherwise(
-        F.abs(x - F.col("_mean")) / F.col("_sd") < F.lit(threshold))
+        F.try_divide(F.abs(x - F.col("_mean")), F.col("_sd")) < F.lit(threshold))
     d = _reject(d, step, keep)
     return cut_lineage(d.drop("_rows", "_mean", "_sd"))
 
@@ -87,7 +87,7 @@ def domain_condition(bounds=DOMAIN_BOUNDS, temperature_bound: bool = True) -> Co
 
 
 def ratio_expr(pm25: Column, aqi: Column) -> Column:
-    return pm25 / (aqi + F.lit(1.0))
+    return F.try_divide(pm25, aqi + F.lit(1.0))
 
 
 def tag_cleaning_steps(current: DataFrame, *, as_of=DEFAULT_AS_OF, keys=(SERIES_KEY,), time_col: str = TIME_COL,
@@ -200,7 +200,7 @@ def cleaning_audit(current: DataFrame, *, as_of=DEFAULT_AS_OF, keys=(SERIES_KEY,
                               filled.cast("bigint").alias("values_filled")))
     out = d.select(*keys, "_total", F.inline(F.array(*steps)))
     final = F.sum(F.when(F.col("step") == 12, F.col("rows_out"))).over(Window.partitionBy(*keys))
-    pct = 100.0 * final / F.col("_total")
+    pct = F.try_divide(100.0 * final, F.col("_total"))
     out = out.withColumn("retention_pct", pct.cast("double"))
     grade = (F.when(F.col("retention_pct") > 90, "EXCELLENT").when(F.col("retention_pct") > 80, "GOOD")
              .when(F.col("retention_pct") > 70, "FAIR").otherwise("POOR"))
@@ -229,7 +229,7 @@ def zscore_filter(df: DataFrame, column: str = "pm25", threshold: float = 3.0, m
                                  F.stddev_pop(v).alias("_sd"))
     out = d.join(stats, keys)
     keep = (F.col("_rows") <= min_rows) | (is_present("value") & (
-        (F.col("_sd") == 0) | (F.abs(F.col("value") - F.col("_mean")) / F.col("_sd") < F.lit(threshold))))
+        (F.col("_sd") == 0) | (F.try_divide(F.abs(F.col("value") - F.col("_mean")), F.col("_sd")) < F.lit(threshold))))
     return out.where(keep).select(*keys, time_col, "value")
 
 

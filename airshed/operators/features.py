@@ -76,7 +76,7 @@ def _change_with_prev(w: Window, cols) -> dict[str, Column]:
         has_prev = F.lag(F.lit(1), 1).over(w).isNotNull()
         out[f"{c}_diff_1"] = v - F.lag(v, 1).over(w)
         out[f"{c}_diff_2"] = v - F.lag(v, 2).over(w)
-        out[f"{c}_pct_change"] = F.when(has_prev & (prev_filled != 0), filled / prev_filled - F.lit(1.0))
+        out[f"{c}_pct_change"] = F.when(has_prev & (prev_filled != 0), F.try_divide(filled, prev_filled) - F.lit(1.0))
     return out
 
 

@@ -58,7 +58,7 @@ def missing_profile(current: DataFrame) -> DataFrame:
     long = long.where(F.col("null_count") > 0)
     w = Window.partitionBy(K).orderBy(F.col("null_count").desc(), F.col("column_name"))
     return long.select(K, "column_name", "null_count",
-                       F.bround(100.0 * F.col("null_count") / F.col("_rows"), 2).alias("null_pct"),
+                       F.bround(F.try_divide(100.0 * F.col("null_count"), F.col("_rows")), 2).alias("null_pct"),
                        F.row_number().over(w).cast("int").alias("rank"))
 
 
@@ -67,7 +67,7 @@ def sentinel_profile(current: DataFrame, measures=("aqi", *POLLUTANTS)) -> DataF
                                    *[F.count_if(F.col(m) == -1).alias(f"s_{m}") for m in measures])
     long = _long(stats, [K, "_rows"], [(m, {"sentinel_count": F.col(f"s_{m}")}) for m in measures], "measure")
     return long.where(F.col("sentinel_count") > 0).select(
-        K, "measure", "sentinel_count", (100.0 * F.col("sentinel_count") / F.col("_rows")).alias("sentinel_pct"))
+        K, "measure", "sentinel_count", F.try_divide(100.0 * F.col("sentinel_count"), F.col("_rows")).alias("sentinel_pct"))
 
 
 def duplicate_profile(stored: DataFrame) -> DataFrame:
@@ -104,7 +104,7 @@ def category_distribution(current: DataFrame, bands: DataFrame) -> DataFrame:
     d = current.select(K, aqi_category_code("aqi").cast("int").alias("code")).where(F.col("code") != 0)
     counts = d.groupBy(K, "code").agg(F.count(F.lit(1)).alias("count"))
     total = F.sum("count").over(Window.partitionBy(K))
-    counts = counts.withColumn("pct", 100.0 * F.col("count") / total)
+    counts = counts.withColumn("pct", F.try_divide(100.0 * F.col("count"), total))
     out = with_band(counts, bands, code_col="code", color=None)
     return out.select(K, "code", "label", "count", "pct")
 
@@ -215,7 +215,7 @@ def outlier_profile(current: DataFrame, measures=OUTLIER_MEASURES, multiplier: f
     out = flagged.groupBy(K, "measure", "n", "lower", "upper").agg(
         F.count_if((F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper"))).alias("outliers"))
     return out.select(K, "measure", "n", "lower", "upper", "outliers",
-                      (100.0 * F.col("outliers") / F.col("n")).alias("outlier_pct"))
+                      F.try_divide(100.0 * F.col("outliers"), F.col("n")).alias("outlier_pct"))
 
 
 def approx_quartile_fences(current: DataFrame, measures=OUTLIER_MEASURES, accuracy: int = 1000,
@@ -263,7 +263,7 @@ def data_status_check(current: DataFrame, interval_hours: float = 1.0, horizon_d
     candidates = F.filter(F.sequence(F.lit(1), F.lit(horizon_days)),
                           lambda h: F.col("valid_rows") - h * steps >= min_horizon_rows)
     best_h = F.array_max(candidates)
-    d = d.select(K, "total_rows", "valid_rows", (100.0 * F.col("valid_rows") / F.col("total_rows")).alias("valid_pct"),
+    d = d.select(K, "total_rows", "valid_rows", F.try_divide(100.0 * F.col("valid_rows"), F.col("total_rows")).alias("valid_pct"),
                  F.lit(steps).cast("int").alias("steps_per_day"), training.cast("bigint").alias("training_rows"))
     d = d.withColumn("readiness", readiness)
     insufficient = F.col("readiness") == "INSUFFICIENT"

@@ -60,3 +60,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     persisted = df.persist(StorageLevel.MEMORY_AND_DISK)
     persisted.count()
     return persisted
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a job's own outputs, under the session's shared storage.
+
+    Uses the shared checkpoint folder when the session names one, else the
+    SQL warehouse folder. Each call gets a new unique subfolder, so no run
+    writes over another's files.
+    """
+    import uuid
+
+    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{base.rstrip('/')}/airshed-{name}-{uuid.uuid4().hex[:12]}"
