@@ -81,6 +81,27 @@ def features_engineer(spark: SparkSession, root: str) -> DataFrame:
     return feat.engineer_features(cleaned)
 
 
+def feature_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per station: cleaned rows in, complete engineered rows out, and how much the column set grew.
+
+    One pass over the engineered rows: completeness is a row-local test
+    counted per station, so nothing is engineered twice.
+    """
+    cleaned = clean_readings(load_current_readings(spark, root))
+    engineered = feat.engineer_features(cleaned, drop_incomplete=False)
+    complete = feat.complete_row_condition(engineered)
+    per_station = engineered.groupBy("station_id").agg(F.count(F.lit(1)).alias("rows_in"),
+                                                      F.count_if(complete).alias("rows_out"))
+    cols_in, cols_out = len(cleaned.columns), len(engineered.columns)
+    return per_station.select(
+        "station_id", "rows_in", "rows_out", (F.col("rows_in") - F.col("rows_out")).alias("rows_dropped"),
+        F.round(F.try_divide(100.0 * (F.col("rows_in") - F.col("rows_out")), F.col("rows_in")), 2)
+        .alias("pct_dropped"),
+        F.lit(cols_in).alias("columns_in"), F.lit(cols_out).alias("columns_out"),
+        F.lit(cols_out - cols_in).alias("features_added"),
+        F.lit(round(100.0 * (cols_out - cols_in) / cols_in, 2)).alias("growth_pct"))
+
+
 def _lag_sql() -> str:
     cols = ",\n  ".join(f"lag({c}, {k}) OVER w AS {c}_lag_{k}" for c, lags in feat.LAG_PLAN for k in lags)
     return (f"WITH {CURRENT_READINGS}\nSELECT station_id, datetime,\n  {cols}\nFROM cur\n"

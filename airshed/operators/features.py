@@ -129,6 +129,11 @@ def engineer_features(cleaned: DataFrame, *, keys=(SERIES_KEY,), order=TIME_COL,
 
 def drop_incomplete_rows(df: DataFrame, exclude=()) -> DataFrame:
     """Keep rows with no NULL, NaN or infinite value in any column."""
+    return df.where(complete_row_condition(df, exclude))
+
+
+def complete_row_condition(df: DataFrame, exclude=()) -> Column:
+    """True for rows with no NULL, NaN or infinite value in any column."""
     cond = F.lit(True)
     numeric = {"double", "float"}
     for name, dtype in df.dtypes:
@@ -139,7 +144,7 @@ def drop_incomplete_rows(df: DataFrame, exclude=()) -> DataFrame:
         if dtype in numeric:
             part = part & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
         cond = cond & part
-    return df.where(cond)
+    return cond
 
 
 FEATURE_GROUP_MARKERS = {
