@@ -45,6 +45,11 @@ def _labelled(spark: SparkSession, root: str, horizon: int = 1) -> DataFrame:
     return lb.single_step_labels(cur, horizon)
 
 
+def _labelled_split(spark: SparkSession, root: str) -> DataFrame:
+    cur = load_current_readings(spark, root).select(*LABEL_INPUT)
+    return lb.labelled_split(cur)
+
+
 def single_step_labels(spark: SparkSession, root: str, horizon: int = 1) -> DataFrame:
     """Each reading with the AQI ``horizon`` readings later in its station as its label."""
     return _labelled(spark, root, horizon).select("station_id", "datetime", "aqi", "label")
@@ -52,7 +57,7 @@ def single_step_labels(spark: SparkSession, root: str, horizon: int = 1) -> Data
 
 def chronological_split(spark: SparkSession, root: str) -> DataFrame:
     """Labelled rows split by time per station: the last fifth is the test set."""
-    return lb.chronological_split(_labelled(spark, root)).select("station_id", "datetime", "position", "split")
+    return _labelled_split(spark, root).select("station_id", "datetime", "position", "split")
 
 
 def time_series_folds(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
@@ -63,7 +68,7 @@ def time_series_folds(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
 
 def sequence_windows(spark: SparkSession, root: str) -> DataFrame:
     """Windows of past feature vectors per station and split, each with a later AQI label."""
-    split = lb.chronological_split(_labelled(spark, root))
+    split = _labelled_split(spark, root)
     return lb.sequence_windows(split).select("station_id", "datetime", "split", "window", "label")
 
 
@@ -80,7 +85,7 @@ STANDARDIZE_FEATURES = lb.SEQUENCE_FEATURES
 
 
 def _train_split(spark: SparkSession, root: str) -> DataFrame:
-    return lb.chronological_split(_labelled(spark, root))
+    return _labelled_split(spark, root)
 
 
 def top_feature_selection(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
@@ -104,8 +109,7 @@ def training_set_build(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_O
     from airshed.operators.features import engineer_features
     cleaned = clean_readings(load_current_readings(spark, root), as_of=as_of)
     engineered = engineer_features(cleaned)
-    labelled = lb.single_step_labels(engineered)
-    return lb.chronological_split(labelled).drop("_n_train")
+    return lb.labelled_split(engineered).drop("_n_train")
 
 
 _LABELLED_SQL = f"""{CURRENT_READINGS},
@@ -258,7 +262,7 @@ def multi_horizon_models(spark: SparkSession, root: str, days: int = 3, as_of: s
 def sequence_model(spark: SparkSession, root: str, min_windows: int = 20) -> DataFrame:
     """A pooled ridge model on scaled, flattened windows of past readings, scored on test windows."""
     from airshed.ml.sequences import fit_sequence_model
-    split = lb.chronological_split(_labelled(spark, root))
+    split = _labelled_split(spark, root)
     windows = cut_lineage(lb.sequence_windows(split))
     return fit_sequence_model(spark, windows, split.where("split = 'train'"), min_windows)
 

@@ -69,6 +69,25 @@ def chronological_split(df: DataFrame, test_fraction: float = 0.2, keys=(SERIES_
                          ).drop(POS, SIZE)
 
 
+def labelled_split(df: DataFrame, horizon: int = 1, test_fraction: float = 0.2, target: str = "aqi",
+                   label: str = "label", keys=(SERIES_KEY,), order: str = TIME_COL) -> DataFrame:
+    """:func:`single_step_labels` then :func:`chronological_split`, in one window pass.
+
+    Dropping a series' last ``horizon`` rows leaves every earlier row's
+    position unchanged, so positions and the labelled series length come
+    straight from the labelling pass.
+    """
+    out = series_windows(df, lambda w: {label: F.lead(F.col(target), horizon).over(w)}, keys=keys, order=order,
+                         after=horizon, keep_position=True)
+    n = F.col(SIZE) - horizon
+    out = out.where(F.col(POS) < n)
+    position = F.col(POS) + 1
+    n_test = test_count(n, test_fraction)
+    split = F.when(position > n - n_test, "test").otherwise("train")
+    return out.withColumns({"position": position.cast("bigint"), "split": split, "_n_train": n - n_test}
+                           ).drop(POS, SIZE)
+
+
 def time_series_folds(df: DataFrame, k: int = 5, keys=(SERIES_KEY,), order: str = TIME_COL) -> DataFrame:
     """Expanding-window folds: fold j tests the block of t = n // (k+1) rows at n − (k − j)·t, trains before it."""
     d = with_positions(df, keys, order)
