@@ -25,3 +25,19 @@ def test_audit_final_rows_match_cleaned(spark, root):
     assert {k: v for k, v in final.items() if v} == cleaned
     for r in audit:
         assert r.rows_out <= r.rows_in
+
+
+def test_complete_row_condition_matches_row_by_row(spark):
+    import math
+
+    from airshed.operators.features import complete_row_condition
+    inf, nan = float("inf"), float("nan")
+    # Made-up rows covering each way a value can be missing or non-finite.
+    rows = [(1, 2.0, "a", 1e308), (2, None, "b", 1.0), (3, 1.0, None, 1.0), (None, 1.0, "c", 1.0),
+            (5, nan, "d", 1.0), (6, inf, "e", 1.0), (7, 1.0, "f", -inf), (8, -0.0, "g", 1e308)]
+    df = spark.createDataFrame(rows, "a bigint, b double, c string, d double")
+    got = sorted(r.a for r in df.where(complete_row_condition(df)).collect())
+
+    def ok(r):
+        return all(v is not None and not (isinstance(v, float) and (math.isnan(v) or math.isinf(v))) for v in r)
+    assert got == sorted(r[0] for r in rows if ok(r))
