@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.llm import byte_bpe, compression_quality, decontamination, reply_trees, secret_scan, url_filter
+from airshed.llm import (byte_bpe, compression_quality, decontamination, repeated_words, reply_trees, secret_scan,
+                         suffix_dedup, url_filter)
 from airshed.sources.tables import read_table
 
 #: Scores from here on count as good.
@@ -34,6 +35,19 @@ def _texts(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "documents").select("doc_id", "text")
 
 
+def repeated_byte_removal(spark: SparkSession, root: str) -> DataFrame:
+    """What stays of each document once byte strings that an earlier one holds are gone."""
+    return suffix_dedup.repeated_bytes(_texts(spark, root)).select(
+        "doc_id", "n_bytes", F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
+        .alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_word_removal(spark: SparkSession, root: str) -> DataFrame:
+    """What stays of each document once passages that stand more than once are gone."""
+    return repeated_words.repeated_words(_texts(spark, root)).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Each document's quality score, learned from the four fifths of the labelled ones that aren't held out."""
     docs = _texts(spark, root)
