@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.llm import (byte_bpe, compression_quality, decontamination, repeated_words, reply_trees, secret_scan,
-                         suffix_dedup, url_filter)
+from airshed.llm import (byte_bpe, compression_quality, decontamination, near_duplicates, repeated_words,
+                         reply_trees, secret_scan, suffix_dedup, url_filter)
 from airshed.sources.tables import read_table
 
 #: Scores from here on count as good.
@@ -105,3 +105,9 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("hit_items").cast("long").alias("n_items"),
         F.sha2(F.array_join("hit_items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
         "longest_hit")
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one of them to keep."""
+    return near_duplicates.near_duplicates(_texts(spark, root)).select(
+        "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))

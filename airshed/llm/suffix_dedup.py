@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 
 from airshed.llm.blocks import (BLOCKS_PER_BUCKET, LEAST_BLOCKS, by_key, common_hashes, dealt, distinct_hashes, in_blocks,
@@ -27,6 +28,9 @@ CONTEXT = np.r_[np.arange(MATCH_BYTES), -np.arange(1, SHIFTS)]
 CONTEXT_WORDS = -(-len(CONTEXT) // 8)
 OUTSIDE = 0xFF
 
+#: CONTEXT in the order of the text, in which surroundings compress best on their way between tasks.
+TEXT_ORDER = np.argsort(CONTEXT)
+
 _LAST = np.iinfo(np.int64).max
 
 
@@ -62,6 +66,17 @@ def surroundings(data: np.ndarray, offsets: np.ndarray, at: np.ndarray) -> np.nd
     return out
 
 
+def _pack(strings: np.ndarray) -> bytes:
+    return zstandard.compress(np.ascontiguousarray(strings[:, TEXT_ORDER]).tobytes())
+
+
+def _unpack(packs: list[bytes]) -> np.ndarray:
+    strings = np.frombuffer(b"".join(map(zstandard.decompress, packs)), np.uint8).reshape(-1, len(CONTEXT))
+    out = np.zeros((len(strings), 8 * CONTEXT_WORDS), np.uint8)
+    out[:, TEXT_ORDER] = strings
+    return out
+
+
 def _split(order: np.ndarray, group: np.ndarray, tied: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Sort the tied places of ``order`` by key within their groups, in place; returns the finer groups."""
     inner = np.lexsort((keys, group[tied]))
@@ -191,12 +206,11 @@ def repeated_bytes(docs: DataFrame, text_col: str = "text") -> DataFrame:
         runs = [np.flatnonzero(~later)[order[a:b]] for a, b in zip(bounds, bounds[1:])]
         return pa.table([pa.array(found, pa.int32()), pa.array([block["block"][0].as_py()] * len(found), pa.int32()),
                          packed([owners[r] for r in runs]), packed([places[r] for r in runs]),
-                         packed([strings[r] for r in runs]),
+                         pa.array([_pack(strings[r]) for r in runs], pa.binary()),
                          packed([places[later]] + [places[:0]] * (len(found) - 1))], names=list(names))
 
     def compare(bucket: pa.Table) -> pa.Table:
-        strings = unpacked(bucket["strings"], np.uint8).reshape(-1, 8 * CONTEXT_WORDS)
-        masks = earlier_windows(strings, unpacked(bucket["docs"], np.int64))
+        masks = earlier_windows(_unpack(bucket["strings"].to_pylist()), unpacked(bucket["docs"], np.int64))
         bounds = np.cumsum([0] + [len(p) // 8 for p in bucket["places"].to_pylist()])
         return pa.table({"block": bucket["block"], "places": bucket["places"], "later": bucket["later"],
                          "masks": packed([masks[a:b] for a, b in zip(bounds, bounds[1:])])})
