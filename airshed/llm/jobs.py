@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.llm import (byte_bpe, compression_quality, decontamination, near_duplicates, repeated_words,
-                         reply_trees, secret_scan, suffix_dedup, url_filter)
+from airshed.llm import (byte_bpe, compression_quality, decontamination, graph_search, near_duplicates,
+                         repeated_words, reply_trees, secret_scan, suffix_dedup, url_filter)
 from airshed.sources.tables import read_table
 
 #: Scores from here on count as good.
@@ -48,14 +48,21 @@ def repeated_word_removal(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def held_out(doc_id: str = "doc_id") -> Column:
+    """A fixed fifth of all documents, whose labels no model may see."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def scored_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add each document's quality score, learned from the labelled ones that aren't held out."""
+    model = compression_quality.fit_compression_classifier(docs, labels.where(~held_out()))
+    return compression_quality.score_quality(docs, model)
+
+
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Each document's quality score, learned from the four fifths of the labelled ones that aren't held out."""
-    docs = _texts(spark, root)
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
-    labels = read_table(spark, root, "labels").where(~held_out)
-    model = compression_quality.fit_compression_classifier(docs, labels)
-    return compression_quality.score_quality(docs, model).select(
-        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+    """Each document's quality score and the decision that follows from it."""
+    return scored_documents(_texts(spark, root), read_table(spark, root, "labels")).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
 
 
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
@@ -111,3 +118,9 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Each document's group of near duplicates, and whether it is the one of them to keep."""
     return near_duplicates.near_duplicates(_texts(spark, root)).select(
         "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth one."""
+    vectors = read_table(spark, root, "embeddings").select("vec_id", "embedding")
+    return graph_search.nearest(vectors.where("vec_id % 20 = 0"), vectors, count=20)

@@ -190,3 +190,13 @@ def near_duplicates(docs: DataFrame, text_col: str = "text", similarity: float =
     smallest = named.where("node is not null").groupBy("group").agg(F.min("doc_id").alias("smallest"))
     return named.join(smallest, "group", "left").select(
         "doc_id", "text_key", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
+
+
+def one_of_each(docs: DataFrame, text_col: str = "text", **options) -> DataFrame:
+    """Keep one document of each group of near duplicates, the one with the smallest doc_id, in all its columns."""
+    groups = near_duplicates(docs, text_col, **options)
+    kept = groups.groupBy("component_id", F.when(F.col("n_shingles") == 0, F.struct("doc_id", "text_key"))).agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first")) \
+        .select(F.col("first.doc_id").alias("_doc"), F.col("first.text_key").alias("_key"))
+    same = F.col("_doc").eqNullSafe(docs.doc_id) & (F.col("_key") == F.xxhash64(text_col))
+    return docs.join(kept, same).dropDuplicates(["_doc", "_key"]).select(*docs.columns)

@@ -17,8 +17,17 @@ WEAK_KINDS = {"material": (r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=
               "endpoint": (r"https?://[^\s\"'<>]+", 0, 10)}
 SCOPE_CHARS = 400
 
-#: Cheap tests that hold for every text in which a pattern can match.
-HINTS = {"assign": ("password", "passwd", "secret", "token", "apikey", "api_key")}
+#: What a secret's name contains, and what stands in for a secret that is taken out.
+NAMES = "password", "passwd", "secret", "token", "apikey", "api_key"
+REDACTED = "[SECRET]"
+
+
+def hints(text: Column) -> tuple[Column, Column, Column]:
+    """Cheap tests that hold wherever an assignment, an access identifier or a hexadecimal run can be found."""
+    lower, named = F.lower(text), F.lit(False)
+    for name in NAMES:
+        named = named | lower.contains(name)
+    return named, text.contains("AKIA"), text.rlike("[0-9a-f]{16}")
 
 
 def _found(kind: str, pattern: str, group: int, least: int) -> Column:
@@ -65,13 +74,8 @@ def find_secrets(docs: DataFrame, text_col: str = "text", scope: int = SCOPE_CHA
     Null and empty texts have no secrets. Rows that repeat both id and text are reported once.
     """
     texts = docs.select("doc_id", F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
-    lower = F.lower("text")
-    assigns = F.lit(False)
-    for word in HINTS["assign"]:
-        assigns = assigns | lower.contains(word)
-    access = F.col("text").contains("AKIA")
-    base = _spans(texts, BASE_KINDS, {"assign": assigns, "access": access,
-                                      "hex": F.col("text").rlike("[0-9a-f]{16}")}).checkpoint()
+    assigns, access, runs = hints(F.col("text"))
+    base = _spans(texts, BASE_KINDS, {"assign": assigns, "access": access, "hex": runs}).checkpoint()
     weak = _spans(texts.where(access), WEAK_KINDS, {}).checkpoint()
     identifiers = base.where("kind = 'access'")
     material = _near(weak.where("kind = 'material'"), identifiers, scope)
@@ -93,3 +97,28 @@ def secrets_by_document(docs: DataFrame, text_col: str = "text", scope: int = SC
     same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_key") == F.col("_key"))
     return docs.select("doc_id", F.xxhash64(text_col).alias("text_key")).join(found, same, "left") \
         .select("doc_id", "text_key", F.coalesce("secrets", nothing).alias("secrets"))
+
+
+def redact_secrets(docs: DataFrame, text_col: str = "text", scope: int = SCOPE_CHARS) -> DataFrame:
+    """Replace every secret in the texts by a mark; all rows and columns stay.
+
+    Secrets that overlap are replaced as one. Only texts that may hold a secret leave their task.
+    """
+    named, access, runs = hints(F.col(text_col))
+    suspect = F.coalesce(named | access | runs, F.lit(False))
+    suspects = docs.where(suspect)
+    found = secrets_by_document(suspects, text_col, scope).where(F.size("secrets") > 0).dropDuplicates(
+        ["doc_id", "text_key"]).select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"),
+                                       F.col("secrets").alias("_secrets"))
+    text = F.col(text_col)
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+    cut = F.aggregate(
+        "_secrets", start,
+        lambda done, s: F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.when(
+            s["start"] >= done["at"], F.concat(done["text"], F.substring(text, done["at"] + 1, s["start"] - done["at"]),
+                                               F.lit(REDACTED))).otherwise(done["text"]).alias("text")),
+        lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))))
+    same = F.col("_doc").eqNullSafe(docs.doc_id) & (F.col("_key") == F.xxhash64(text_col))
+    redacted = suspects.join(found, same, "left").withColumn(
+        text_col, F.when(F.col("_secrets").isNull(), text).otherwise(cut)).select(*docs.columns)
+    return docs.where(~suspect).unionByName(redacted)
