@@ -3,7 +3,7 @@
 A document is the set of its word shingles. One hash function orders all shingles, and the k smallest of a set are its
 sketch. Lists of the documents that retain a value give candidate pairs, the sketch of the pair's union estimates their
 similarity, and the full sets confirm it. In each list every document first meets one pivot, so large groups of copies
-are joined by few links; only what still lies apart after that is compared across, with no pair left out.
+are joined by few links. What still lies apart after that is compared in blocks of full sets, with no pair left out.
 """
 
 from __future__ import annotations
@@ -26,7 +26,10 @@ SHARED = 12
 #: A union sketch may show this much less than the least similarity before a pair is given up (chance below 1e-7).
 LEAST_ESTIMATE = SHARED / SKETCH
 
-PIVOT_ROUNDS = 3
+PIVOT_ROUNDS = 2
+
+#: Documents whose full sets are compared at once.
+GROUP_BLOCK = 400
 
 
 def shingle_sets(column, size: int = SHINGLE_WORDS) -> list[np.ndarray]:
@@ -64,16 +67,16 @@ def sketches(docs: DataFrame, text_col: str = "text", size: int = SHINGLE_WORDS)
 
 
 def rare_values(sets: DataFrame) -> DataFrame:
-    """The inverted lists that are worth reading: rows of value and node.
+    """The inverted lists that are worth reading: rows of value, node and the node's first document.
 
     Two similar sets share at least SHARED of their k values. So if each drops the most common SHARED - 1 of its own
     (in one order for all), they still share one. Values of one set only lead nowhere and come first in that order.
     """
-    values = sets.select("node", F.size("sketch").alias("k"), F.explode("sketch").alias("value"))
+    values = sets.select("node", F.col("first.doc_id").alias("born"), F.size("sketch").alias("k"), F.explode("sketch").alias("value"))
     common = values.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
     ranked = values.join(common, "value").withColumn("place", F.row_number().over(
         Window.partitionBy("node").orderBy(F.col("n").desc(), "value")))
-    return ranked.where(F.col("place") >= F.ceil(F.col("k") * SHARED / SKETCH)).select("value", "node")
+    return ranked.where(F.col("place") >= F.ceil(F.col("k") * SHARED / SKETCH)).select("value", "node", "born")
 
 
 def _plausible(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -139,18 +142,57 @@ def _placed(lists: DataFrame, groups: DataFrame | None) -> DataFrame:
     return placed.join(apart, "value", "left_semi")
 
 
-def _across(lists: DataFrame) -> DataFrame:
-    """All pairs of a list that lie in different components.
-
-    The members of a list's largest component meet only the others, not each other.
+def _pivots(lists: DataFrame, step: int = 0) -> DataFrame:
+    """One member of each list: at first the one with the smallest document, as copies tend to follow what they copy."""
+    order = F.struct(F.when(F.lit(step == 0), F.col("born")), F.xxhash64("node", F.lit(step)))
+    return lists.groupBy("value").agg(F.min_by(F.struct("node", "component"), order).alias("pivot"))
+
+
+def _linked_apart(members: pa.Table, percent: int, size: int) -> pa.Table:
+    """Links between the components of a block (or between two blocks), one for each two components that have any."""
+    members = members.combine_chunks()
+    sets = [s for part in pieces(members, "text") for s in shingle_sets(part["text"], size)]
+    sizes = np.array([len(s) for s in sets])
+    component, side = members["component"].to_numpy(), members["side"].to_numpy(zero_copy_only=False).astype(np.int64)
+    left, right = (np.flatnonzero(side != other) for other in (1, 0))
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner, shared = np.repeat(np.arange(len(sets)), sizes), count[column] > 1
+    column, owner = (np.cumsum(count > 1) - 1)[column[shared]], owner[shared]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    common = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, int((count > 1).sum()), 2048):
+        run = slice(*np.searchsorted(column, [start, start + 2048]))
+        held = np.zeros((len(sets), 2048), np.float32)
+        held[owner[run], column[run] - start] = 1
+        common += held[left] @ held[right].T
+    union = sizes[left][:, None] + sizes[right] - common
+    a, b = np.nonzero((100 * common >= percent * union) & (component[left][:, None] != component[right]))
+    nodes = members["node"].to_numpy()
+    pairs = np.stack([component[left[a]], component[right[b]]], 1)
+    _, first = np.unique(np.sort(pairs, 1), axis=0, return_index=True)
+    return pa.table({"a": nodes[left[a[first]]], "b": nodes[right[b[first]]]})
+
+
+def _across(lists: DataFrame, texts: DataFrame, similarity: float, size: int) -> DataFrame:
+    """Links between members of a list that lie in different components, from their full sets.
+
+    Lists with one pivot are read as one group. A large group is dealt into blocks, and each two blocks meet in a task
+    of their own.
     """
-    sizes = lists.groupBy("value", "component").count()
-    main = sizes.groupBy("value").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
-    few = lists.join(main, "value").select("value", F.col("node").alias("x"), F.col("component").alias("c"), "main") \
-        .where("c != main")
-    met = few.join(lists, "value").where((F.col("component") != F.col("c"))
-                                         & ((F.col("component") == F.col("main")) | (F.col("node") < F.col("x"))))
-    return met.select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()
+    groups = lists.join(_pivots(lists), "value").select(F.col("pivot.node").alias("group"), "node", "component").distinct()
+    sizes = groups.groupBy("group").agg(F.count("*").alias("n"), F.min("component").alias("low"),
+                                        F.max("component").alias("high")).where("low < high")
+    blocks = F.ceil(F.col("n") / GROUP_BLOCK).cast("int")
+    dealt = groups.join(sizes.select("group", blocks.alias("blocks")), "group") \
+        .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    side = F.when(F.col("own") == F.col("other"), 2).when(F.col("own") < F.col("other"), 0).otherwise(1)
+    met = dealt.select("group", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+                       side.alias("side"), "node", "component").join(texts, "node")
+    percent = round(100 * similarity)
+    return met.groupBy("group", "low", "high").applyInArrow(
+        lambda members: _linked_apart(members, percent, size), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, text_col: str = "text", similarity: float = SIMILARITY,
@@ -175,13 +217,12 @@ def near_duplicates(docs: DataFrame, text_col: str = "text", similarity: float =
     for step in range(PIVOT_ROUNDS + 1):
         placed = stored(_placed(lists, groups), "lists")
         if step < PIVOT_ROUNDS:
-            pivots = placed.groupBy("value").agg(F.min_by(F.struct("node", "component"), F.xxhash64(
-                "node", F.lit(step))).alias("pivot"))
-            pairs = placed.join(pivots, "value").where("component != pivot.component") \
+            pairs = placed.join(_pivots(placed, step), "value").where("component != pivot.component") \
                 .select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")).distinct()
+            found = _confirmed(_plausible(pairs, sets, similarity), texts, similarity, shingle_words)
         else:
-            pairs = _across(placed)
-        found = stored(_confirmed(_plausible(pairs, sets, similarity), texts, similarity, shingle_words), "found")
+            found = _across(placed, texts, similarity, shingle_words)
+        found = stored(found, "found")
         if groups is None:
             groups = components(found)
         elif not found.isEmpty():
