@@ -58,15 +58,19 @@ def beam_search(points: np.ndarray, edges: np.ndarray, start: np.ndarray, querie
     return nodes
 
 
+def _distinct(options: np.ndarray) -> np.ndarray:
+    """Rows of nodes without repetition; -1 stands in for what is left out."""
+    ordered = np.sort(options, 1)
+    return np.where(np.c_[np.zeros(len(options), bool), ordered[:, 1:] == ordered[:, :-1]], -1, ordered)
+
+
 def robust_prune(points: np.ndarray, own: np.ndarray, options: np.ndarray, degree: int) -> np.ndarray:
     """Choose up to ``degree`` neighbours for each node in ``own`` from its row of ``options`` (-1: none).
 
     The nearest option left is kept, and it removes every other that is nearer to it, by the relaxation factor, than to
     the node itself.
     """
-    options = np.where(options == own[:, None], -1, options)
-    ordered = np.sort(options, 1)
-    options = np.where(np.c_[np.zeros(len(own), bool), ordered[:, 1:] == ordered[:, :-1]], -1, ordered)
+    options = _distinct(np.where(options == own[:, None], -1, options))
     near = points[options]
     length = (points[own[0]] ** 2).sum()
     away = np.where(options < 0, np.inf, 2 * length - 2 * np.einsum("ncd,nd->nc", near, points[own]))
@@ -111,7 +115,7 @@ def build_graph(vectors: np.ndarray, degree: int = DEGREE, seed: int = 7) -> tup
             back[np.repeat(np.arange(len(nodes)), count), np.arange(len(target)) - np.repeat(first, count)] = source
             for part in range(0, len(nodes), BATCH):
                 own = nodes[part:part + BATCH]
-                options = np.c_[edges[own], back[part:part + BATCH]]
+                options = _distinct(np.c_[edges[own], back[part:part + BATCH]])
                 full = (options >= 0).sum(1) > degree
                 options = -np.sort(-options, 1)
                 edges[own[~full]] = options[~full, :degree]
