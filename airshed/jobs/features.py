@@ -102,6 +102,19 @@ def feature_summary(spark: SparkSession, root: str) -> DataFrame:
         F.lit(round(100.0 * (cols_out - cols_in) / cols_in, 2)).alias("growth_pct"))
 
 
+def rolling_features(spark: SparkSession, root: str) -> DataFrame:
+    """Mean, deviation, minimum and maximum over each station's last readings."""
+    rolled = feat.rolling_features(load_current_readings(spark, root))
+    return rolled.select("station_id", "datetime", *feat.feature_families()["rolling"])
+
+
+def feature_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every column that feature engineering adds to the stored readings, with its one family."""
+    columns = feat.engineer_features(load_current_readings(spark, root), drop_incomplete=False).columns
+    rows = [(c, family) for family, names in feat.feature_families().items() for c in names if c in columns]
+    return spark.createDataFrame(rows, "feature string, family string")
+
+
 def _lag_sql() -> str:
     cols = ",\n  ".join(f"lag({c}, {k}) OVER w AS {c}_lag_{k}" for c, lags in feat.LAG_PLAN for k in lags)
     return (f"WITH {CURRENT_READINGS}\nSELECT station_id, datetime,\n  {cols}\nFROM cur\n"

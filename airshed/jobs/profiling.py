@@ -135,7 +135,7 @@ def data_profile_report(spark: SparkSession, root: str) -> DataFrame:
              ["row_count", "column_count", "numeric_column_count", "pollutant_columns", "weather_columns"]),
         part(pr.missing_profile(cur), "quality", "column_name", ["null_count", "null_pct"]),
         part(pr.sentinel_profile(cur), "quality", "measure", ["sentinel_count", "sentinel_pct"]),
-        part(pr.duplicate_profile(cur), "quality", None, ["duplicate_timestamps", "duplicate_rows"]),
+        part(pr.duplicate_profile(read_table(spark, root, "station_readings")), "quality", None, ["duplicate_timestamps", "duplicate_rows"]),
         part(pr.summary_stats(cur), "statistics", "measure",
              ["n", "mean", "std", "min", "p25", "p50", "p75", "max", "skewness", "kurtosis"]),
         part(pr.category_distribution(cur, bands), "distribution", "label", ["count", "pct"]),

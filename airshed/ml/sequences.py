@@ -41,9 +41,7 @@ def fit_sequence_model(spark: SparkSession, windows: DataFrame, train_rows: Data
     stats = fit_standardizer(train_rows, SEQUENCE_FEATURES)
     data = scaled_flat_windows(windows, stats)
     clean_label = F.nanvl(F.col("label"), F.lit(None).cast("double"))
-    # Sentinel and out-of-range labels carry no signal to learn; test windows are scored as they are.
-    fit_rows = data.where("split = 'train'").withColumn("label", clean_label).where(
-        (F.col("label") > 0) & (F.col("label") < 500))
+    fit_rows = data.where("split = 'train'").withColumn("label", clean_label).where("label is not null")
     model = LinearRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0).fit(
         fit_rows)
     scored = model.transform(data.where("split = 'test'"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.calendar import calendar_columns
-from airshed.functions.interactions import dew_point_estimate, pollutant_columns, weather_columns
+from airshed.functions.interactions import dew_point_estimate, health_columns, pollutant_columns, weather_columns
 from airshed.functions.levels import aqi_category_bin, aqi_category_code
 from airshed.functions.values import nan_to_null
 from airshed.operators.series import carry_name, series_windows
@@ -117,9 +117,7 @@ def engineer_features(cleaned: DataFrame, *, keys=(SERIES_KEY,), order=TIME_COL,
     row = {}
     row.update(calendar_columns(order))
     row.update(pollutant_columns())
-    row.update({k: v for k, v in weather_columns().items() if k in ("temp_humidity_interaction", "heat_index")})
-    row["temp_humidity_product"] = row.pop("temp_humidity_interaction")
-    row["pressure_temp_ratio"] = weather_columns()["pressure_temp_ratio"]
+    row.update(weather_columns())
     row["aqi_category"] = aqi_category_bin("aqi")
     out = out.withColumns(row)
     if drop_incomplete:
@@ -147,19 +145,10 @@ def complete_row_condition(df: DataFrame, exclude=()) -> Column:
     return cond
 
 
-FEATURE_GROUP_MARKERS = {
-    "lag": ["_lag_"],
-    "rolling": ["_rolling_"],
-    "time": ["hour", "day", "month", "quarter", "year", "weekend", "rush", "night", "time_of_day"],
-    "interaction": ["_ratio", "_product", "_total", "pollutant_", "heat_index", "interaction"],
-    "rate_of_change": ["_diff_", "_pct_change"],
-    "domain": ["aqi_category", "visibility", "respiratory", "warning", "smog"],
-}
-
-
-def feature_groups(df: DataFrame) -> DataFrame:
-    """One row per (group, column): which engineered family a column belongs to; groups overlap."""
-    spark = df.sparkSession
-    rows = [(g, c) for g, marks in FEATURE_GROUP_MARKERS.items() for c in df.columns
-            if any(m in c for m in marks)]
-    return spark.createDataFrame(rows, "feature_group string, column_name string")
+def feature_families() -> dict[str, list[str]]:
+    """The columns that feature engineering adds, by the family whose expressions create them."""
+    w = Window.partitionBy(SERIES_KEY).orderBy(TIME_COL)
+    domain = ["aqi_category", *health_columns()]
+    return {"lag": list(lag_exprs(w)), "rolling": list(rolling_exprs(w)), "time": list(calendar_columns(TIME_COL)),
+            "rate_of_change": list(_change_with_prev(w, CHANGE_COLUMNS)),
+            "interaction": [c for c in {**weather_columns(), **pollutant_columns()} if c not in domain], "domain": domain}

@@ -131,10 +131,3 @@ def zero_variance_columns(df: DataFrame, columns: list[str], keys=(SERIES_KEY,))
         F.struct(F.lit(c).alias("column_name"), F.col(f"mn_{c}").alias("value"), F.col(f"mx_{c}").alias("_max"))
         for c in columns])))
     return long.where(F.col("value").isNotNull() & (F.col("value") == F.col("_max"))).drop("_max")
-
-
-def ceil_fraction(n: int, fraction: float) -> int:
-    num, den = _as_ratio(fraction)
-    return -(-n * num // den) if n else 0
-
-

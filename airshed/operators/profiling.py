@@ -172,7 +172,6 @@ def monthly_trend(months: DataFrame, span: int = 3) -> DataFrame:
     return out.select(K, "earlier", "recent", trend.alias("trend"), change.alias("change_pct"))
 
 
-CORRELATION_PAIRS = list(combinations(CORRELATION_MEASURES, 2))
 
 
 def correlation_matrix(current: DataFrame, measures=CORRELATION_MEASURES) -> DataFrame:
@@ -271,7 +270,3 @@ def data_status_check(current: DataFrame, interval_hours: float = 1.0, horizon_d
               .when(F.col("valid_rows") - 1 >= min_single_step_rows, "single_step").otherwise("collect_more"))
     advised = F.when(~insufficient, F.lit(horizon_days)).when(best_h.isNotNull(), best_h)
     return d.select("*", advice.alias("advice"), advised.cast("int").alias("advised_horizon_days"))
-
-
-def present_value(c: str) -> Column:
-    return F.when(is_present(c), F.col(c))

@@ -91,7 +91,3 @@ class FeatureTable:
         order = [F.col(c).desc() for c in meta["order"]]
         cols = [f.name for f in meta["schema"].fields]
         return latest_per_key(log, meta["key"], order).select(*cols)
-
-
-def feature_table(spark: SparkSession, path: str) -> FeatureTable:
-    return FeatureTable(spark, path)
