@@ -2,14 +2,17 @@
 
 Layout under ``<path>``::
 
-    _meta/                 one-row table: name, version, key, event time, order, schema, description
-    data/_batch=<id>/      one folder per written batch, partitioned by event month
+    _meta/                             a row for each version: name, version, key, event time, order, schema,
+                                       description
+    data/_version=<n>/_batch=<id>/     one folder per written batch, partitioned by event month
 
 Plain Parquet has no MERGE, so an upsert appends the batch under its own
 batch id (rewriting that one folder if the id repeats, so a retried batch
 is idempotent), and readers take, per key, the row that is latest under the
 table's order columns. Writes therefore cost the size of the batch, not the
 size of the table, and the event-month partition lets time filters prune.
+``merge`` writes the merged rows as the first batch of a new version, so reads
+don't slow down with the number of batches ever written.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ from airshed.sources.tables import latest_per_key
 
 MONTH = "_month"
 BATCH = "_batch"
+VERSION = "_version"
+MERGED = "merged"
 
 
 class FeatureTable:
@@ -36,9 +41,8 @@ class FeatureTable:
     def meta_path(self) -> str:
         return f"{self.path}/_meta"
 
-    @property
-    def data_path(self) -> str:
-        return f"{self.path}/data"
+    def data_path(self, version: int) -> str:
+        return f"{self.path}/data/{VERSION}={version}"
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
@@ -61,7 +65,7 @@ class FeatureTable:
         return self
 
     def metadata(self) -> dict:
-        row = self.spark.read.parquet(self.meta_path).first()
+        row = self.spark.read.parquet(self.meta_path).orderBy(F.desc("version")).first()
         return {"name": row["name"], "version": row["version"], "key": json.loads(row["key"]),
                 "event_time": row["event_time"], "order": json.loads(row["order_by"]),
                 "schema": T.StructType.fromJson(json.loads(row["schema"])), "description": row["description"]}
@@ -69,25 +73,43 @@ class FeatureTable:
     def upsert(self, batch: DataFrame, batch_id: str) -> None:
         """Merge a batch: later writes of a key win on read; repeating a batch id changes nothing."""
         meta = self.metadata()
+        self._write(batch, meta, meta["version"], batch_id)
+
+    def _write(self, batch: DataFrame, meta: dict, version: int, batch_id: str) -> None:
         cols = [f.name for f in meta["schema"].fields]
         rows = batch.select(*[F.col(f.name).cast(f.dataType) for f in meta["schema"].fields])
         rows = rows.withColumn(MONTH, F.date_format(F.col(meta["event_time"]), "yyyy-MM"))
-        target = f"{self.data_path}/{BATCH}={batch_id}"
+        target = f"{self.data_path(version)}/{BATCH}={batch_id}"
         rows.select(*cols, MONTH).write.mode("overwrite").partitionBy(MONTH).parquet(target)
 
-    def read_log(self) -> DataFrame:
+    def merge(self) -> int:
+        """Write the merged table as a new version and return its number.
+
+        Later reads and upserts start from it, and earlier versions stay readable. The version counts only once all of
+        its rows are written; a merge that fails before that changes nothing. No upsert may run at the same time.
+        """
+        meta = self.metadata()
+        version = meta["version"] + 1
+        self._write(self.current(), meta, version, MERGED)
+        last = self.spark.read.parquet(self.meta_path).where(F.col("version") == meta["version"])
+        last.withColumn("version", F.lit(version)).coalesce(1).write.mode("append").parquet(self.meta_path)
+        return version
+
+    def read_log(self, version: int | None = None) -> DataFrame:
+        """All rows written to a version (by default the newest), with the id of their batch."""
         meta = self.metadata()
+        path = self.data_path(version or meta["version"])
         fs, jvm = self._fs()
-        if not fs.exists(jvm.org.apache.hadoop.fs.Path(self.data_path)):
-            return self.spark.createDataFrame([], meta["schema"])
         schema = T.StructType(meta["schema"].fields + [T.StructField(BATCH, T.StringType()),
                                                        T.StructField(MONTH, T.StringType())])
-        return self.spark.read.schema(schema).option("basePath", self.data_path).parquet(self.data_path)
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(path)):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", path).parquet(path)
 
-    def current(self) -> DataFrame:
-        """The current version: per key, the row latest under the table's order columns."""
+    def current(self, version: int | None = None) -> DataFrame:
+        """A version (by default the newest): per key, the row latest under the table's order columns."""
         meta = self.metadata()
-        log = self.read_log()
+        log = self.read_log(version)
         order = [F.col(c).desc() for c in meta["order"]]
         cols = [f.name for f in meta["schema"].fields]
         return latest_per_key(log, meta["key"], order).select(*cols)

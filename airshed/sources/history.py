@@ -58,11 +58,19 @@ def assign_stations(history: DataFrame, stations: DataFrame) -> tuple[DataFrame,
 def with_hourly_times(history: DataFrame) -> DataFrame:
     """Line i of an n-line file gets ``exported_at − (n − i)`` hours: the last line is the export time."""
     lines = history.groupBy("file_name").agg(F.max("line_no").alias("_n"))
-    d = history.join(lines, "file_name")
+    d = history.join(lines, "file_name", "left")
     return d.withColumn("datetime", F.timestamp_add("HOUR", F.col("line_no") - F.col("_n"),
                                                     F.col("exported_at"))).drop("_n")
 
 
+def split_storable(history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows with a time, and those without, which the keyed table can't hold, as dead letters with all their values."""
+    lost = history.where("datetime is null").select(
+        "file_name", "station_code", F.lit(1).cast("bigint").alias("rows"), "exported_at",
+        F.lit("no_time").alias("reason"), F.to_json(F.struct(*history.columns)).alias("row"))
+    return history.where("datetime is not null"), lost
+
+
 def conform(history: DataFrame) -> DataFrame:
     """CSV values in feature-table form: −1 for gaps, pollutants rounded half to even, derived columns."""
     cols = {}

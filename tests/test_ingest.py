@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from airshed.jobs import ingest
 from airshed.sources import feed
 from airshed.sources.feature_table import FeatureTable
@@ -47,3 +49,35 @@ def test_repeated_batch_changes_nothing(spark, small_root):
     again, _ = ingest.history_rows_conformed(hist, spark.read.parquet(os.path.join(small_root, "stations.parquet")))
     ingest.load_in_batches(again, table)
     assert _rows(table.current().select(*first.columns)) == rows
+
+
+def test_merged_version_is_written_and_older_ones_stay(spark, tmp_path):
+    rows = lambda *values: spark.createDataFrame(values, "id long, at timestamp_ntz, seq long, aqi double") \
+        .withColumn("at", F.lit("2024-01-01").cast("timestamp_ntz"))
+    table = FeatureTable(spark, str(tmp_path / "table")).create(rows((0, None, 0, 0.0)).schema, ["id"], "at", ["seq"])
+    table.upsert(rows((1, None, 1, 10.0), (2, None, 1, 20.0)), "first")
+    table.upsert(rows((2, None, 2, 25.0)), "second")
+    values = lambda df: {r.id: r.aqi for r in df.collect()}
+    assert table.merge() == 2 and table.read_log().count() == 2
+    table.upsert(rows((2, None, 2, 25.0)), "second")
+    assert values(table.current()) == {1: 10.0, 2: 25.0}
+    table.upsert(rows((1, None, 3, 15.0)), "third")
+    assert values(table.current()) == {1: 15.0, 2: 25.0}
+    assert values(table.current(version=1)) == {1: 10.0, 2: 25.0}
+
+
+def test_history_ledger_and_dead_letters_account_for_every_row(spark, small_root, tmp_path):
+    source = spark.read.parquet(os.path.join(small_root, "history_rows.parquet"))
+    stations = spark.read.parquet(os.path.join(small_root, "stations.parquet"))
+    odd = F.col("line_no") % 2 == 1
+    source.withColumn("exported_at", F.when(odd, F.col("exported_at"))).write.parquet(
+        str(tmp_path / "in" / "history_rows.parquet"))
+    stations.write.parquet(str(tmp_path / "in" / "stations.parquet"))
+    stored = ingest.history_upload(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    ledger = spark.read.parquet(str(tmp_path / "out" / "ledger"))
+    assert ledger.agg(F.sum("rows_written")).first()[0] == stored.count() > 0
+    assert ledger.where("rows_failed != 0 or rows_written > 500").isEmpty()
+    letters = spark.read.option("header", "true").option("escape", '"').csv(str(tmp_path / "out" / "dead_letters"))
+    codes = [r.station_code for r in stations.collect()]
+    known = source.where(F.lower(F.trim("station_code")).isin(codes) & ~odd).dropDuplicates(["file_name", "line_no"])
+    assert letters.where("reason = 'no_time'").count() == known.count() > 0
