@@ -68,12 +68,13 @@ def branches(tree: DataFrame, best: int = 1) -> DataFrame:
         "node", "_leaf"), F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("node") == F.col("_leaf")), "left_semi")
     rank = F.row_number().over(Window.partitionBy("conv_id").orderBy((F.col("total") / F.col("steps")).desc(), "node"))
     paths = ranked.withColumn("rank", rank).where(F.col("rank") <= best) \
-        .select("conv_id", F.col("node").alias("leaf"), "node", F.col("steps").alias("place"))
+        .select("conv_id", F.col("node").alias("leaf"), "node", F.col("steps").alias("place")).checkpoint()
+    # Each step reads the paths twice, so without storing them the plan would double with every level.
     for distance, level in reversed(list(enumerate(levels))):
         low, high = paths.alias("a"), level.where("up is not null").alias("b")
         above = low.join(high, F.col("a.conv_id").eqNullSafe(F.col("b.conv_id")) & (F.col("a.node") == F.col("b.node"))) \
             .select("a.conv_id", "a.leaf", F.col("b.up").alias("node"), (F.col("a.place") - 2 ** distance).alias("place"))
-        paths = paths.unionByName(above)
+        paths = paths.unionByName(above).checkpoint()
     return paths.alias("a").join(tree.alias("b"), F.col("a.conv_id").eqNullSafe(F.col("b.conv_id"))
                                  & (F.col("a.node") == F.col("b.node"))) \
         .select("a.conv_id", "a.leaf", "a.place", "b.role", "b.text")
