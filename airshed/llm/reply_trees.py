@@ -55,23 +55,24 @@ def branches(tree: DataFrame, best: int = 1) -> DataFrame:
                                       F.lit(1).cast("long").alias("steps")).checkpoint()
     leaves = tree.alias("a").join(tree.alias("b"), F.col("a.conv_id").eqNullSafe(F.col("b.conv_id"))
                                   & (F.col("b.parent") == F.col("a.node")), "left_anti").select("conv_id", "node")
-    levels = [jumps]
+    # Messages that have reached their root stay as they are; only the others take part in the next doubling.
+    levels, rooted = [jumps.where("up is not null")], jumps.where("up is null")
     longest = tree.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0
-    while 2 ** (len(levels) - 1) < longest and levels[-1].where("up is not null").take(1):
-        low, high = levels[-1].alias("a"), levels[-1].alias("b")
-        levels.append(low.join(high, F.col("a.conv_id").eqNullSafe(F.col("b.conv_id")) & (F.col("a.up") == F.col("b.node")),
-                               "left").select("a.conv_id", "a.node", "b.up",
-                                              (F.col("a.total") + F.coalesce("b.total", F.lit(0.0))).alias("total"),
-                                              (F.col("a.steps") + F.coalesce("b.steps", F.lit(0))).alias("steps"))
-                      .checkpoint())
-    ranked = levels[-1].where("up is null").join(leaves.withColumnRenamed("conv_id", "_conv").withColumnRenamed(
-        "node", "_leaf"), F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("node") == F.col("_leaf")), "left_semi")
+    while 2 ** (len(levels) - 1) < longest and levels[-1].take(1):
+        low, high = levels[-1].alias("a"), levels[-1].unionByName(rooted).alias("b")
+        jumps = low.join(high, F.col("a.conv_id").eqNullSafe(F.col("b.conv_id")) & (F.col("a.up") == F.col("b.node"))) \
+            .select("a.conv_id", "a.node", "b.up", (F.col("a.total") + F.col("b.total")).alias("total"),
+                    (F.col("a.steps") + F.col("b.steps")).alias("steps")).checkpoint()
+        levels.append(jumps.where("up is not null"))
+        rooted = rooted.unionByName(jumps.where("up is null"))
+    ranked = rooted.join(leaves.withColumnRenamed("conv_id", "_conv").withColumnRenamed("node", "_leaf"),
+                         F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("node") == F.col("_leaf")), "left_semi")
     rank = F.row_number().over(Window.partitionBy("conv_id").orderBy((F.col("total") / F.col("steps")).desc(), "node"))
     paths = ranked.withColumn("rank", rank).where(F.col("rank") <= best) \
         .select("conv_id", F.col("node").alias("leaf"), "node", F.col("steps").alias("place")).checkpoint()
     # Each step reads the paths twice, so without storing them the plan would double with every level.
     for distance, level in reversed(list(enumerate(levels))):
-        low, high = paths.alias("a"), level.where("up is not null").alias("b")
+        low, high = paths.alias("a"), level.alias("b")
         above = low.join(high, F.col("a.conv_id").eqNullSafe(F.col("b.conv_id")) & (F.col("a.node") == F.col("b.node"))) \
             .select("a.conv_id", "a.leaf", F.col("b.up").alias("node"), (F.col("a.place") - 2 ** distance).alias("place"))
         paths = paths.unionByName(above).checkpoint()

@@ -52,6 +52,28 @@ def test_best_branches_read_back_from_transcripts(spark):
                    (2, 1): [("", "")]}
 
 
+def test_branches_of_random_trees_match_a_walk_to_the_root(spark):
+    draw, trees = random.Random(3), {}
+    for conv in range(12):
+        reach = draw.choice([1, 2, 30])
+        trees[conv] = {n: (draw.randint(max(1, n - reach), n - 1) if n > 1 else None, draw.randint(0, 8) / 8)
+                       for n in range(1, draw.choice([2, 9, 40]))}
+    rows = [(c, n, up, "user", str(n), score) for c, tree in trees.items() for n, (up, score) in tree.items()]
+    nodes = spark.createDataFrame(rows + [(99, 1, 2, "user", "", 0.0), (99, 2, 1, "user", "", 0.0)],
+                                  "conv_id long, node long, parent long, role string, text string, score double")
+    expected = set()
+    for conv, tree in trees.items():
+        paths = []
+        for leaf in tree.keys() - {up for up, _ in tree.values()}:
+            path = [leaf]
+            while tree[path[-1]][0]:
+                path.append(tree[path[-1]][0])
+            paths.append((-sum(tree[n][1] for n in path) / len(path), leaf, path[::-1]))
+        expected |= {(conv, leaf, place, str(n)) for _, leaf, path in sorted(paths)[:3] for place, n in enumerate(path, 1)}
+    got = [(r.conv_id, r.leaf, r.place, r.text) for r in reply_trees.branches(nodes, best=3).collect()]
+    assert len(got) == len(expected) and set(got) == expected
+
+
 def test_longest_rule_wins_and_models_judge_the_rest(spark):
     urls = [f"https://site{i}.example.com/de/{i}" for i in range(40)] + [f"https://a.example.net/fr/{i}" for i in range(40)]
     urls += ["http://www.Example.com/en/1?x=/en/", "http://m.example.com/en/1", "https://b.example.org/fr/77", None, "x",
