@@ -165,11 +165,7 @@ def _standardize_sql() -> str:
 STANDARDIZE_FEATURES_SQL = _standardize_sql()
 
 
-# Lighter settings for jobs that fit many models (folds, labels); the single-model jobs use the defaults.
-CV_ESTIMATORS = {
-    "random_forest": lambda: md.forest(numTrees=30, maxDepth=10),
-    "boosted_trees": lambda: md.boosted_trees(maxIter=30, maxDepth=5),
-}
+CV_ESTIMATORS = {"random_forest": md.forest, "boosted_trees": md.boosted_trees}
 
 
 def cross_validation_scores(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
@@ -230,10 +226,6 @@ def regression_scores_first(scored: DataFrame) -> float:
     return float("-inf") if r2 is None else r2
 
 
-def multi_horizon_estimator():
-    return md.forest(numTrees=20, maxDepth=8)
-
-
 def multi_horizon_models(spark: SparkSession, root: str, days: int = 3, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """One pooled model per multi-day label, with hold-out scores per label and averaged."""
     from airshed.ml.evaluation import _parallel
@@ -246,7 +238,7 @@ def multi_horizon_models(spark: SparkSession, root: str, days: int = 3, as_of: s
 
     def task(name):
         def run():
-            model = md.fit(multi_horizon_estimator(), train, features, label=name)
+            model = md.fit(md.forest(), train, features, label=name)
             s = regression_scores(md.score(model, test.withColumn("label", F.col(f"`{name}`")))).first()
             return (name, s["n"], s["rmse"], s["mae"], s["r2"])
         return run
