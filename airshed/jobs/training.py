@@ -260,7 +260,7 @@ def sequence_model(spark: SparkSession, root: str, min_windows: int = 20) -> Dat
 
 
 def train_forecast_run(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, output: str | None = None,
-                       tune: bool = False) -> DataFrame:
+                       tune: bool = True) -> DataFrame:
     """The whole training job; returns each station's three-day forecast from the best model."""
     from airshed.plans.train_forecast import train_and_forecast
     from airshed.session import work_dir
