@@ -66,20 +66,28 @@ def is_in(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
 
 
-def _meet(rows: pa.Table) -> pa.Table:
+def _meet(rows: pa.Table, crowd: int | None = None) -> pa.Table:
     once, many = unpacked(rows["once"]), unpacked(rows["many"])
     found = np.sort(np.concatenate([once, many, many]))
     common = np.unique(found[1:][found[1:] == found[:-1]])
     own = [np.frombuffer(a + b, np.uint64) for a, b in zip(rows["once"].to_pylist(), rows["many"].to_pylist())]
     kept = [values[is_in(values, common)] for values in own]
-    return pa.table({"block": rows["block"], "common": packed(kept)}).filter(pa.array([len(k) > 0 for k in kept], pa.bool_()))
+    found = pa.table({"block": rows["block"], "common": packed(kept)})
+    if crowd is not None:
+        distinct, n = np.unique(np.concatenate([once, many]), return_counts=True)
+        crowded = [is_in(values, distinct[n >= crowd]) for values in kept]
+        found = pa.table({"block": rows["block"], "common": packed([k[~c] for k, c in zip(kept, crowded)]),
+                          "crowded": packed([k[c] for k, c in zip(kept, crowded)])})
+    return found.filter(pa.array([len(k) > 0 for k in kept], pa.bool_()))
 
 
 def common_hashes(docs: DataFrame, blocks: int,
                   hashes: Callable[[pa.Table, np.ndarray], tuple[np.ndarray, np.ndarray]],
-                  known: DataFrame | None = None) -> DataFrame:
+                  known: DataFrame | None = None, crowd: int | None = None) -> DataFrame:
     """The hashes of each block that also stand elsewhere, as rows of (block, common).
 
+    With ``crowd``, hashes that stand in so many blocks come in a column of their own, ``crowded``.
+
     ``hashes`` gets the rows of a block and the hashes already known to be common, and returns the distinct hashes
     that the block holds and whether each stands in it more than once.
     """
@@ -101,7 +109,8 @@ def common_hashes(docs: DataFrame, blocks: int,
     else:
         sent = docs.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
             lambda rows, common: send(rows, np.sort(unpacked(common["common"]))), schema)
-    return sent.groupBy("bucket").applyInArrow(_meet, "block int, common binary")
+    schema = "block int, common binary" + (", crowded binary" if crowd is not None else "")
+    return sent.groupBy("bucket").applyInArrow(lambda rows: _meet(rows, crowd), schema)
 
 
 def distinct_hashes(values: np.ndarray, owners: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:

@@ -4,23 +4,34 @@ In every window of the minimum length the smallest hash of a short substring mar
 equal anchors at the same place. Only anchors that stand in several documents go on. Their suffixes, with the bytes
 before them, are gathered by anchor and sorted: multikey quicksort down to a shallow depth, then blind tries for the
 groups that still agree. Common prefixes of neighbours in the sorted order tell which windows are equal.
+
+An anchor in a crowd of documents, as in a line that many of them share, would bring the surroundings of all of them to
+one task. Its windows are looked up first, and only those that stand in several documents go on, each by its own hash.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from airshed.llm.blocks import (BLOCKS_PER_BUCKET, LEAST_BLOCKS, by_key, common_hashes, dealt, distinct_hashes, in_blocks,
                                 is_in, packed, unpacked)
-from airshed.llm.text import pieces, rolling_bytes, utf8
+from airshed.llm.text import Rolling, pieces, rolling_bytes, utf8
 
 MATCH_BYTES = 50
 ANCHOR_BYTES = 24
 SHALLOW_WORDS = 2
 
+#: Documents that may hold an anchor before its windows go separate ways.
+CROWD = 5000
+
 #: Windows that can hold one anchor, and the bytes of an anchor's surroundings: those from it on, those before it
 #: backwards, and filling up to whole 8-byte words. OUTSIDE, which no UTF-8 text holds, stands beyond a text's ends.
 SHIFTS = MATCH_BYTES - ANCHOR_BYTES + 1
@@ -43,19 +54,39 @@ def _sliding(values: np.ndarray, size: int, pick) -> np.ndarray:
     return pick(out[:len(out) - (size - width)], out[size - width:]) if size > width else out
 
 
+def _least(rolling: Rolling, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash at each position, and for each window the smallest hash in it (0 if it doesn't lie in one text)."""
+    values = rolling.windows(ANCHOR_BYTES) | np.uint64(1)
+    least = _sliding(values, SHIFTS, np.minimum)
+    ends = np.repeat(offsets[1:], np.diff(offsets))[:len(least)]
+    least[np.arange(len(least)) + MATCH_BYTES > ends] = 0
+    return values, least
+
+
 def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Anchor positions of all windows that lie in one text, and the anchors' hashes."""
     if len(data) < MATCH_BYTES:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    values = rolling_bytes(data).windows(ANCHOR_BYTES) | np.uint64(1)
-    least = _sliding(values, SHIFTS, np.minimum)
-    ends = np.repeat(offsets[1:], np.diff(offsets))[:len(least)]
-    least[np.arange(len(least)) + MATCH_BYTES > ends] = 0
+    values, least = _least(rolling_bytes(data), offsets)
     edge = np.zeros(SHIFTS - 1, np.uint64)
     at = np.flatnonzero(_sliding(np.concatenate([edge, least, edge]), SHIFTS, np.maximum) == values)
     return at, values[at]
 
 
+def windows_of(data: np.ndarray, offsets: np.ndarray, crowded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and hashes of the windows whose anchor is one of ``crowded``, which is sorted."""
+    if len(data) < MATCH_BYTES or not len(crowded):
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    rolling = rolling_bytes(data)
+    at = np.flatnonzero(is_in(_least(rolling, offsets)[1], crowded))
+    return at, rolling.of(at, at + MATCH_BYTES)
+
+
+def crowd_blocks(blocks: int) -> int:
+    """In how many of the blocks an anchor stands that CROWD documents hold, as these are dealt out by chance."""
+    return math.ceil(blocks * -math.expm1(-CROWD / blocks))
+
+
 def surroundings(data: np.ndarray, offsets: np.ndarray, at: np.ndarray) -> np.ndarray:
     """The bytes around each position in the order of CONTEXT, as rows of big-endian words."""
     text = np.searchsorted(offsets, at, "right") - 1
@@ -159,30 +190,85 @@ def _ids(rows: pa.Table) -> np.ndarray:
     return rows["doc_id"].fill_null(_LAST).to_numpy()
 
 
-def repeated_bytes(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Remove each byte covered by a 50-byte string that also starts in a document with a smaller doc_id.
+def _standing(data: np.ndarray, offsets: np.ndarray, ids: np.ndarray,
+              known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, hashes and documents of the windows whose hash is one of ``known``, which is sorted."""
+    if not len(known):
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    values = rolling_bytes(data).windows(MATCH_BYTES)
+    at = np.flatnonzero(is_in(values, known))
+    text = np.searchsorted(offsets, at, "right") - 1
+    whole = at + MATCH_BYTES <= offsets[text + 1]
+    return at[whole], values[at[whole]], ids[text[whole]]
 
-    Strings are judged on the input, so what the first document holds stays there and goes everywhere else. Returns a
-    row for each row of ``docs``: doc_id, n_bytes, ``removed`` (the removed runs as start and end in bytes) and
-    ``kept`` (the other bytes back to back). Null texts count as empty. Rows with one doc_id are one document and take
-    nothing from each other. Rows without doc_id come after all others.
+
+def _repeated(data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, first: np.ndarray,
+              earlier: np.ndarray) -> np.ndarray:
+    """Starts of all windows that an earlier document holds.
+
+    ``first`` has a start of each window to look for, in the first document here that holds it, and ``earlier`` tells
+    whether one before that holds it too.
     """
-    rows, blocks = in_blocks(docs, text_col)
+    if not len(first):
+        return first
+    values = rolling_bytes(data).of(first, first + MATCH_BYTES)
+    order = np.argsort(values)
+    values, first, earlier = values[order], first[order], earlier[order]
+    at, own, owners = _standing(data, offsets, ids, values)
+    which = np.searchsorted(values, own)
+    return at[earlier[which] | (owners > ids[np.searchsorted(offsets, first, "right") - 1][which])]
+
+
+def to_compare(rows: DataFrame, blocks: int) -> DataFrame:
+    """What the blocks send to be compared, by bucket: surroundings of common anchors, and windows of crowded ones."""
     buckets = max(LEAST_BLOCKS, blocks // BLOCKS_PER_BUCKET)
 
-    def hashes(block: pa.Table, _: np.ndarray):
-        found, owners, ids, row = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], _ids(block), 0
-        for part in pieces(block, "text"):
-            data, offsets = utf8(part["text"])
-            at, values = anchors(data, offsets)
-            found.append(values)
-            owners.append(ids[row + np.searchsorted(offsets, at, "right") - 1])
-            row += part.num_rows
-        return distinct_hashes(np.concatenate(found), np.concatenate(owners))
+    names = {"bucket": pa.int32(), "block": pa.int32(), "docs": pa.binary(), "places": pa.binary(),
+             "strings": pa.binary(), "later": pa.binary(), "alone": pa.bool_()}
+
+    def sent(block: pa.Table, found: np.ndarray, runs: list[np.ndarray], owners: np.ndarray, places: np.ndarray,
+             strings: np.ndarray, later: np.ndarray, alone: bool) -> pa.Table:
+        """A row for each bucket; ``alone`` says that the places are those of single windows, not of anchors."""
+        return pa.table([pa.array(found, pa.int32()), pa.array([block["block"][0].as_py()] * len(found), pa.int32()),
+                         packed([owners[r] for r in runs]), packed([places[r] for r in runs]),
+                         pa.array([_pack(strings[r]) for r in runs], pa.binary()),
+                         packed([later] + [later[:0]] * (len(found) - 1)),
+                         pa.array([alone] * len(found), pa.bool_())], names=list(names))
+
+    def hashes(find: Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]):
+        def of(block: pa.Table, known: np.ndarray):
+            found, owners, ids, row = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], _ids(block), 0
+            for part in pieces(block, "text"):
+                data, offsets = utf8(part["text"])
+                at, values = find(data, offsets, known)
+                found.append(values)
+                owners.append(ids[row + np.searchsorted(offsets, at, "right") - 1])
+                row += part.num_rows
+            return distinct_hashes(np.concatenate(found), np.concatenate(owners))
+        return of
 
     def gather(block: pa.Table, common: pa.Table) -> pa.Table:
+        block = by_key(block)
+        return pa.concat_tables([around_anchors(block, np.sort(unpacked(common["common"]))),
+                                 crowded_windows(block, np.sort(unpacked(common["windows"])))])
+
+    def crowded_windows(block: pa.Table, common: np.ndarray) -> pa.Table:
+        """Send one entry for each distinct window, of the block's first document that has it."""
+        data, offsets = utf8(block["text"])
+        at, values, owners = _standing(data, offsets, _ids(block), common)
+        if not len(at):
+            return pa.schema(names).empty_table()
+        order = np.lexsort((owners, values))
+        first = order[np.r_[True, values[order][1:] != values[order][:-1]]]
+        strings = np.full((len(first), 8 * CONTEXT_WORDS), OUTSIDE, np.uint8)
+        strings[:, :MATCH_BYTES] = data[at[first][:, None] + np.arange(MATCH_BYTES)]
+        order, found, bounds = dealt((values[first] % np.uint64(buckets)).astype(np.int32))
+        return sent(block, found, [order[a:b] for a, b in zip(bounds, bounds[1:])], owners[first], at[first], strings,
+                    at[:0], True)
+
+    def around_anchors(block: pa.Table, common: np.ndarray) -> pa.Table:
         """Send one entry for each distinct surroundings, of the block's first document that has them."""
-        common, ids, row, begin = np.sort(unpacked(common["common"])), _ids(block := by_key(block)), 0, 0
+        ids, row, begin = _ids(block), 0, 0
         strings, values, owners, places = [], [], [], []
         for part in pieces(block, "text"):
             data, offsets = utf8(part["text"])
@@ -193,8 +279,6 @@ def repeated_bytes(docs: DataFrame, text_col: str = "text") -> DataFrame:
             owners.append(ids[row + np.searchsorted(offsets, at, "right") - 1])
             places.append(at + begin)
             row, begin = row + part.num_rows, begin + len(data)
-        names = {"bucket": pa.int32(), "block": pa.int32(), "docs": pa.binary(), "places": pa.binary(),
-                 "strings": pa.binary(), "later": pa.binary()}
         if not sum(map(len, values)):
             return pa.schema(names).empty_table()
         strings, values, owners, places = map(np.concatenate, (strings, values, owners, places))
@@ -204,20 +288,43 @@ def repeated_bytes(docs: DataFrame, text_col: str = "text") -> DataFrame:
         later = owners > smallest[equal]
         order, found, bounds = dealt((values[~later] % np.uint64(buckets)).astype(np.int32))
         runs = [np.flatnonzero(~later)[order[a:b]] for a, b in zip(bounds, bounds[1:])]
-        return pa.table([pa.array(found, pa.int32()), pa.array([block["block"][0].as_py()] * len(found), pa.int32()),
-                         packed([owners[r] for r in runs]), packed([places[r] for r in runs]),
-                         pa.array([_pack(strings[r]) for r in runs], pa.binary()),
-                         packed([places[later]] + [places[:0]] * (len(found) - 1))], names=list(names))
+        return sent(block, found, runs, owners, places, strings, places[later], False)
+
+    near = common_hashes(rows, blocks, hashes(lambda data, offsets, _: anchors(data, offsets)),
+                         crowd=crowd_blocks(blocks))
+    crowded = common_hashes(rows, blocks, hashes(windows_of), near.select("block", F.col("crowded").alias("common")))
+    nothing = F.lit(b"")
+    common = near.select("block", "common", nothing.alias("windows")).unionByName(
+        crowded.select("block", nothing.alias("common"), F.col("common").alias("windows")))
+    return rows.groupBy("block").cogroup(common.groupBy("block")).applyInArrow(
+        gather, "bucket int, block int, docs binary, places binary, strings binary, later binary, alone boolean")
+
+
+def repeated_bytes(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """Remove each byte covered by a 50-byte string that also starts in a document with a smaller doc_id.
+
+    Strings are judged on the input, so what the first document holds stays there and goes everywhere else. Returns a
+    row for each row of ``docs``: doc_id, n_bytes, ``removed`` (the removed runs as start and end in bytes) and
+    ``kept`` (the other bytes back to back). Null texts count as empty. Rows with one doc_id are one document and take
+    nothing from each other. Rows without doc_id come after all others.
+    """
+    rows, blocks = in_blocks(docs, text_col)
 
     def compare(bucket: pa.Table) -> pa.Table:
         masks = earlier_windows(_unpack(bucket["strings"].to_pylist()), unpacked(bucket["docs"], np.int64))
         bounds = np.cumsum([0] + [len(p) // 8 for p in bucket["places"].to_pylist()])
         return pa.table({"block": bucket["block"], "places": bucket["places"], "later": bucket["later"],
-                         "masks": packed([masks[a:b] for a, b in zip(bounds, bounds[1:])])})
+                         "alone": bucket["alone"], "masks": packed([masks[a:b] for a, b in zip(bounds, bounds[1:])])})
 
     def cut(block: pa.Table, found: pa.Table) -> pa.Table:
-        data, offsets = utf8(by_key(block)["text"])
+        data, offsets = utf8((block := by_key(block))["text"])
         cover = np.zeros(len(data) + 1, np.int32)
+        alone = found.filter(found["alone"])
+        starts = _repeated(data, offsets, _ids(block), unpacked(alone["places"], np.int64),
+                           unpacked(alone["masks"], np.uint32) > 0)
+        np.add.at(cover, starts, 1)
+        np.add.at(cover, starts + MATCH_BYTES, -1)
+        found = found.filter(pc.invert(found["alone"]))
         places, masks = unpacked(found["places"], np.int64), unpacked(found["masks"], np.uint32)
         later = unpacked(found["later"], np.int64)
         ends = np.searchsorted(offsets, later, "right")
@@ -233,14 +340,11 @@ def repeated_bytes(docs: DataFrame, text_col: str = "text") -> DataFrame:
             edges = np.flatnonzero(np.diff(np.r_[False, own, False])) if own.any() else own[:0]
             removed.append([{"start": int(i), "end": int(j)} for i, j in zip(edges[::2], edges[1::2])])
             kept.append(data[a:b][~own].tobytes())
-        return pa.table({"doc_id": by_key(block)["doc_id"], "n_bytes": np.diff(offsets),
+        return pa.table({"doc_id": block["doc_id"], "n_bytes": np.diff(offsets),
                          "removed": pa.array(removed, pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))),
                          "kept": pa.array(kept, pa.binary())})
 
-    common = common_hashes(rows, blocks, hashes)
-    gathered = rows.groupBy("block").cogroup(common.groupBy("block")).applyInArrow(
-        gather, "bucket int, block int, docs binary, places binary, strings binary, later binary")
-    compared = gathered.groupBy("bucket").applyInArrow(
-        compare, "block int, places binary, later binary, masks binary")
+    compared = to_compare(rows, blocks).groupBy("bucket").applyInArrow(
+        compare, "block int, places binary, later binary, alone boolean, masks binary")
     return rows.groupBy("block").cogroup(compared.groupBy("block")).applyInArrow(
         cut, "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary")

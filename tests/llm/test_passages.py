@@ -3,7 +3,11 @@
 import re
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 from airshed.llm import decontamination, near_duplicates, repeated_words, suffix_dedup
+from airshed.llm.blocks import in_blocks
 
 LAST = 2**63
 
@@ -16,7 +20,9 @@ def lower(text):
     return re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
 
 
-def test_bytes_of_earlier_documents_are_removed(docs, texts, no_docs):
+@pytest.mark.parametrize("crowd", [suffix_dedup.CROWD, 1])
+def test_bytes_of_earlier_documents_are_removed(docs, texts, no_docs, monkeypatch, crowd):
+    monkeypatch.setattr(suffix_dedup, "CROWD", crowd)
     first = {}
     for i, text in texts:
         data = (text or "").encode()
@@ -36,6 +42,19 @@ def test_bytes_of_earlier_documents_are_removed(docs, texts, no_docs):
     assert suffix_dedup.repeated_bytes(no_docs).count() == 0
 
 
+def test_a_line_that_all_documents_share_is_compared_in_many_places(spark):
+    # Made up for the test: each document has the same line between words of its own.
+    line = " This notice stands in every single document of the whole collection, word for word. "
+    docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.concat(
+        F.sha2(F.col("id").cast("string"), 256), F.lit(line), F.sha2((-1 - F.col("id")).cast("string"), 256))
+        .alias("text"))
+    sent = suffix_dedup.to_compare(*in_blocks(docs))
+    most = sent.groupBy("bucket").agg((F.sum(F.length("docs")) / 8).alias("n")).agg(F.max("n")).first()[0]
+    assert 0 < most < 3000
+    whole = suffix_dedup.repeated_bytes(docs).where(F.col("kept").cast("string").contains(line)).collect()
+    assert [r.doc_id for r in whole] == [0]
+
+
 def test_windows_of_words_that_stand_twice_are_removed(docs, texts, no_docs):
     seen = Counter(tuple(w[k:k + 35]) for w in (words(t) for _, t in texts) for k in range(len(w) - 34))
     want = Counter()
