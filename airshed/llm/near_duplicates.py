@@ -195,14 +195,8 @@ def _across(lists: DataFrame, texts: DataFrame, similarity: float, size: int) ->
         lambda members: _linked_apart(members, percent, size), "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, text_col: str = "text", similarity: float = SIMILARITY,
-                    shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """Group documents whose shingle sets reach a Jaccard similarity, directly or over others.
-
-    Returns a row for each row of ``docs``: doc_id, text_key (a hash of the text), n_shingles and component_id, the
-    smallest doc_id of the group. Null and empty texts have no shingles and are linked with nothing. Repeated rows have
-    equal sets and so one group. A null doc_id belongs to its group but never names it, unless no other is there.
-    """
+def _grouped(docs: DataFrame, text_col: str, similarity: float, shingle_words: int) -> DataFrame:
+    """The columns of near_duplicates() and ``group``, one node of each group; null for texts without shingles."""
     rows = stored(sketches(docs, text_col, shingle_words), "sketches")
     sets = stored(rows.where("node is not null").groupBy("node").agg(
         F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"),
@@ -230,13 +224,25 @@ def near_duplicates(docs: DataFrame, text_col: str = "text", similarity: float =
     named = rows.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
     smallest = named.where("node is not null").groupBy("group").agg(F.min("doc_id").alias("smallest"))
     return named.join(smallest, "group", "left").select(
-        "doc_id", "text_key", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
+        "doc_id", "text_key", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"), "group")
+
+
+def near_duplicates(docs: DataFrame, text_col: str = "text", similarity: float = SIMILARITY,
+                    shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """Group documents whose shingle sets reach a Jaccard similarity, directly or over others.
+
+    Returns a row for each row of ``docs``: doc_id, text_key (a hash of the text), n_shingles and component_id, the
+    smallest doc_id of the group. Null and empty texts have no shingles and are linked with nothing. Repeated rows have
+    equal sets and so one group. A null doc_id belongs to its group but never names it, unless no other is there.
+    """
+    return _grouped(docs, text_col, similarity, shingle_words).drop("group")
 
 
-def one_of_each(docs: DataFrame, text_col: str = "text", **options) -> DataFrame:
+def one_of_each(docs: DataFrame, text_col: str = "text", similarity: float = SIMILARITY,
+                shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Keep one document of each group of near duplicates, the one with the smallest doc_id, in all its columns."""
-    groups = near_duplicates(docs, text_col, **options)
-    kept = groups.groupBy("component_id", F.when(F.col("n_shingles") == 0, F.struct("doc_id", "text_key"))).agg(
+    groups = _grouped(docs, text_col, similarity, shingle_words)
+    kept = groups.groupBy("group", F.when(F.col("group").isNull(), F.struct("doc_id", "text_key"))).agg(
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first")) \
         .select(F.col("first.doc_id").alias("_doc"), F.col("first.text_key").alias("_key"))
     same = F.col("_doc").eqNullSafe(docs.doc_id) & (F.col("_key") == F.xxhash64(text_col))

@@ -87,6 +87,14 @@ def test_near_duplicates_share_a_component(docs, texts, no_docs):
     assert near_duplicates.near_duplicates(no_docs).count() == 0
 
 
+def test_unrelated_texts_with_one_id_or_none_are_all_kept(spark):
+    # Made up for the test: ids that are missing or stand twice.
+    rows = [(1, "the quick brown fox jumps"), (1, "an old grey ship sails home"), (None, "rain falls on the far hills"),
+            (None, "nobody reads this long letter")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert Counter(map(tuple, near_duplicates.one_of_each(docs).collect())) == Counter(rows)
+
+
 def test_benchmark_windows_are_found(spark, docs, texts, no_docs):
     items = [(1, "BODY1 text1 body4 text2, body9 text3 body16 text4 body25 text5 body36"), (2, "one two"), (3, None),
              (4, ""), (None, "Étude word0"), (5, "nowhere to be found")]
