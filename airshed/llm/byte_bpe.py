@@ -39,7 +39,9 @@ def _encode_chunk(encoder: tiktoken.Encoding, text: str, first: bool, last: bool
     for token in regex.finditer(SPLIT_PATTERN, text):
         end = token.end()
         if end < len(text) and ((not first and end <= overlap) or (not last and end >= size)):
-            ids += encoder.encode_ordinary(text[begin:end])
+            # White space is split by what follows it, so a pre-token of it that ends here is encoded alone.
+            alone = token.start() if token[0].isspace() else end
+            ids += encoder.encode_ordinary(text[begin:alone]) + encoder.encode_ordinary(text[alone:end])
             ends.append(end)
             places.append(len(ids))
             begin = end

@@ -1,5 +1,6 @@
 """Token ids, secrets, transcripts, URL verdicts, quality scores and vector search."""
 
+import base64
 import os
 import random
 
@@ -23,6 +24,17 @@ def test_chunks_encode_like_whole_texts(docs, texts, chunk):
         assert bytes(row.decoded).decode() == (row.text or "")
 
 
+def test_blank_lines_at_a_chunk_border_encode_like_the_whole_text():
+    tokens = [bytes([b]) for b in range(256)] + [b"\n\n"]
+    encoder = byte_bpe.encoding(b"\n".join(base64.b64encode(t) + b" %d" % i for i, t in enumerate(tokens)))
+    text, overlap = "abcdef\n\nxyz uvw\n\n\nend of  it\n\n", 6
+    for size in range(7, 20):
+        starts = range(0, len(text), size)
+        chunks = [byte_bpe._encode_chunk(encoder, text[i:i + size + overlap], i == 0, i == starts[-1], size, overlap)
+                  for i in starts]
+        assert byte_bpe.stitch(encoder, chunks, size) == encoder.encode_ordinary(text)
+
+
 def test_secrets_are_found_linked_and_redacted(spark):
     # All credentials here are made up for the test.
     access, material = "AKIA" + "Q7" * 8, "aB3/" * 10
