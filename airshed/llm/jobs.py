@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.llm import (byte_bpe, compression_quality, decontamination, graph_search, near_duplicates,
-                         repeated_words, reply_trees, secret_scan, suffix_dedup, url_filter)
+from airshed.llm import (byte_bpe, compression_quality, decontamination, fill_in_middle, graph_search,
+                         merkle_manifest, near_duplicates, repeated_words, reply_trees, secret_scan, suffix_dedup,
+                         token_counts, url_filter)
 from airshed.sources.tables import read_table
 
 #: Scores from here on count as good.
@@ -24,6 +26,12 @@ URL_RULES = [
 ]
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+WORD_VOCABULARY = "word_bpe_49k.json"
+
+#: Documents with more tokens than this do not fit one training sequence.
+SEQUENCE_TOKENS = 2048
+
+FILL_SEED = 42
 
 
 def rank_file() -> str:
@@ -124,3 +132,33 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth one."""
     vectors = read_table(spark, root, "embeddings").select("vec_id", "embedding")
     return graph_search.nearest(vectors.where("vec_id % 20 = 0"), vectors, count=20)
+
+
+def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's size in bytes and tokens, and whether it is longer than a training sequence."""
+    texts = _texts(spark, root).withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"))
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], WORD_VOCABULARY)
+    return token_counts.count_tokens(texts, vocabulary).select(
+        "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > SEQUENCE_TOKENS).alias("over_limit"))
+
+
+def dataset_proofs(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's proof that the dataset holds it, tested on copies of which a fifth are lower-cased."""
+    docs = read_table(spark, root, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    received = F.when(held_out(), merkle_manifest.row_digest(*fields, lower))
+    rows = docs.select("doc_id", "source", merkle_manifest.row_digest(*fields, "text").alias("leaf"),
+                       received.alias("received"))
+    proved = merkle_manifest.manifest(rows).withColumn(
+        "folded_root", merkle_manifest.folded(F.coalesce("received", "leaf")))
+    return proved.select("doc_id", "leaf", "subroot", "root", merkle_manifest.siblings_digest().alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def fill_in_middle_digests(spark: SparkSession, root: str) -> DataFrame:
+    """How each document was rearranged for fill-in-the-middle training, with digests of the result and of its reversal."""
+    cut = fill_in_middle.fill_in_middle(fill_in_middle.index_cuts(_texts(spark, root)), FILL_SEED)
+    return cut.select(
+        "doc_id", fill_in_middle.units(F.col("cuts")).alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(fill_in_middle.restored(), 256).alias("restored_sha256"))
