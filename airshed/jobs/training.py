@@ -228,7 +228,7 @@ def regression_scores_first(scored: DataFrame) -> float:
 
 def multi_horizon_models(spark: SparkSession, root: str, days: int = 3, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """One pooled model per multi-day label, with hold-out scores per label and averaged."""
-    from airshed.ml.evaluation import _parallel
+    from airshed.ml.evaluation import in_parallel
     from airshed.ml.metrics import regression_scores
     cleaned = clean_readings(load_current_readings(spark, root), as_of=as_of)
     rows = cut_lineage(ds.multi_horizon_rows(cleaned, days=days))
@@ -238,12 +238,12 @@ def multi_horizon_models(spark: SparkSession, root: str, days: int = 3, as_of: s
 
     def task(name):
         def run():
-            model = md.fit(md.forest(), train, features, label=name)
+            model = md.fit(md.forest(), train, features, label=name, alone=False)
             s = regression_scores(md.score(model, test.withColumn("label", F.col(f"`{name}`")))).first()
             return (name, s["n"], s["rmse"], s["mae"], s["r2"])
         return run
 
-    results = _parallel([task(n) for n in labels], 4)
+    results = in_parallel(spark, [task(n) for n in labels])
     per_label = spark.createDataFrame(results, "label_name string, n_test bigint, rmse double, mae double, r2 double")
     avg = per_label.agg(F.lit("average").alias("label_name"), F.max("n_test").alias("n_test"),
                         F.sqrt(F.avg(F.col("rmse") * F.col("rmse"))).alias("rmse"), F.avg("mae").alias("mae"),
@@ -251,10 +251,11 @@ def multi_horizon_models(spark: SparkSession, root: str, days: int = 3, as_of: s
     return per_label.unionByName(avg)
 
 
-def sequence_model(spark: SparkSession, root: str, min_windows: int = 20) -> DataFrame:
+def sequence_model(spark: SparkSession, root: str, min_windows: int = 20, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """A pooled ridge model on scaled, flattened windows of past readings, scored on test windows."""
     from airshed.ml.sequences import fit_sequence_model
-    split = _labelled_split(spark, root)
+    cleaned = clean_readings(load_current_readings(spark, root), as_of=as_of)
+    split = cut_lineage(lb.labelled_split(cleaned))
     windows = cut_lineage(lb.sequence_windows(split))
     return fit_sequence_model(spark, windows, split.where("split = 'train'"), min_windows)
 
