@@ -11,7 +11,7 @@ from airshed.ml import models as md
 from airshed.operators import labels as lb
 from airshed.operators.cleaning import clean_readings
 from airshed.schema import DEFAULT_AS_OF, IMPUTED_FLAGS, POLLUTANTS, WEATHER
-from airshed.session import cut_lineage
+from airshed.session import cut_lineage, work_dir
 from airshed.sources.tables import load_current_readings
 
 
@@ -184,6 +184,36 @@ def hyperparameter_search(spark: SparkSession, root: str, model: str = "random_f
     return random_search(spark, rows.where("split = 'train'"), features, model)
 
 
+def model_forecasts(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, output: str | None = None) -> DataFrame:
+    """Three-day AQI forecasts of both tree models for every station.
+
+    They are also published as run documents, in ``run_documents.parquet`` under ``output``.
+    """
+    from airshed.plans import forecasts as fcs
+    from airshed.operators.forecast import recent_trend
+    cleaned = cut_lineage(clean_readings(load_current_readings(spark, root), as_of=as_of))
+    rows = cut_lineage(ds.supervised_rows(cleaned))
+    features = ds.feature_columns(rows)
+    train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
+    models = {"random_forest": md.fit(md.forest(), train, features),
+              "boosted_trees": md.fit(md.boosted_trees(), train, features)}
+    found = cut_lineage(fcs.forecasts(models, fcs.starting_rows(cleaned, features), recent_trend(cleaned), features,
+                                      as_of=as_of))
+    documents = fcs.forecast_documents(found, fcs.evaluations(spark, models, test))
+    documents.write.mode("overwrite").parquet(f"{output or work_dir(spark, 'forecasts')}/run_documents.parquet")
+    return found
+
+
+def forecast_backtest(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """How the forest's three-day forecasts from every hold-out reading compare with what was measured."""
+    from airshed.plans.forecasts import backtest
+    cleaned = cut_lineage(clean_readings(load_current_readings(spark, root), as_of=as_of))
+    rows = cut_lineage(ds.supervised_rows(cleaned))
+    features = ds.feature_columns(rows)
+    model = md.fit(md.forest(), rows.where("split = 'train'"), features)
+    return backtest(model, cleaned, rows.where("split = 'test'"), features)
+
+
 def batch_scoring(spark: SparkSession, root: str) -> DataFrame:
     """The pooled forest applied to every row of its training data, train and test alike."""
     rows = model_rows(spark, root)
@@ -195,7 +225,6 @@ def batch_scoring(spark: SparkSession, root: str) -> DataFrame:
 def model_artifacts_roundtrip(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Save both tree models, feature list and scaler; reload in a new session and compare predictions."""
     from airshed.ml import artifacts
-    from airshed.session import work_dir
     rows = model_rows(spark, root)
     features = ds.feature_columns(rows)
     train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
@@ -238,7 +267,7 @@ def multi_horizon_models(spark: SparkSession, root: str, days: int = 3, as_of: s
 
     def task(name):
         def run():
-            model = md.fit(md.forest(), train, features, label=name, alone=False)
+            model = md.fit(md.boosted_trees(), train, features, label=name, alone=False)
             s = regression_scores(md.score(model, test.withColumn("label", F.col(f"`{name}`")))).first()
             return (name, s["n"], s["rmse"], s["mae"], s["r2"])
         return run
@@ -264,6 +293,5 @@ def train_forecast_run(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_O
                        tune: bool = True) -> DataFrame:
     """The whole training job; returns each station's three-day forecast from the best model."""
     from airshed.plans.train_forecast import train_and_forecast
-    from airshed.session import work_dir
     out = output or work_dir(spark, "train-run")
     return train_and_forecast(spark, load_current_readings(spark, root), out, as_of=as_of, tune=tune)

@@ -33,6 +33,8 @@ CLEAN_COLUMNS = [SERIES_KEY, TIME_COL, "aqi", *POLLUTANTS, *[f"{p}_raw" for p in
 
 
 def as_of_literal(as_of) -> Column:
+    if isinstance(as_of, Column):
+        return as_of
     if isinstance(as_of, _dt.datetime):
         as_of = as_of.strftime("%Y-%m-%d %H:%M:%S")
     return F.lit(str(as_of)).cast("timestamp_ntz")

@@ -108,8 +108,11 @@ class FeatureTable:
 
     def current(self, version: int | None = None) -> DataFrame:
         """A version (by default the newest): per key, the row latest under the table's order columns."""
+        return self.latest_of(self.read_log(version))
+
+    def latest_of(self, log: DataFrame) -> DataFrame:
+        """Of some rows of the log, those that are latest for their key."""
         meta = self.metadata()
-        log = self.read_log(version)
         order = [F.col(c).desc() for c in meta["order"]]
         cols = [f.name for f in meta["schema"].fields]
         return latest_per_key(log, meta["key"], order).select(*cols)

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from airshed.functions.interactions import dew_point_estimate
 from airshed.functions.levels import aqi_category_code
 from airshed.functions.values import is_present, nan_to_null
+from airshed.session import cut_lineage
 from airshed.sources.tables import latest_per_key
 
 # Columns of a history CSV export, in file order; all are nullable doubles.
@@ -25,17 +26,43 @@ POLLUTANT_SOURCES = {"aqi": "aqi", "pm25": "pm2_5", "pm10": "pm10", "o3": "o3",
 WEATHER_SOURCES = {"temperature": "temp", "humidity": "rhum", "pressure": "pres", "wind_speed": "wspd"}
 
 
-def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read history CSV files with the declared schema, adding the file name and 1-based line number.
+def read_history_files(spark: SparkSession, path: str, columns=CSV_COLUMNS) -> DataFrame:
+    """Every data line of the CSV files under ``path`` with its file's name and its place there, from 1 after the header.
 
-    Each file is read whole by one task so its line order is kept; the line
-    number comes from the row position within the file.
+    Spark may split a file over many tasks. A line's place is the number of lines in the blocks before its own, plus its
+    place in the block. Values are found by the names in each file's own header, in any order and case; columns that a
+    file lacks are null, and others are ignored. Empty and unreadable fields are null, and lines without any value stay.
+    ``file_name`` is the file's path below ``path``, or the part after ``file_name=`` where folders are named so.
     """
-    raw = (spark.read.schema(CSV_SCHEMA).option("header", "true").option("mode", "PERMISSIVE")
-           .csv(path).withColumn("file_name", F.input_file_name()))
-    d = raw.withColumn("_ord", F.monotonically_increasing_id())
-    w = Window.partitionBy("file_name").orderBy("_ord")
-    return d.withColumn("line_no", F.row_number().over(w).cast("bigint")).drop("_ord")
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    raw = spark.read.text(path, recursiveFileLookup=not _named_by_folder(spark, folder))
+    if "file_name" in raw.columns:
+        name = F.col("file_name").cast("string")
+    else:
+        whole = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        name = F.substr(F.regexp_replace(whole, r"^\w+:(//[^/]*)?", ""), F.lit(len(folder.toUri().getPath()) + 2))
+    # Stored once, so that places and counts come from the same split into blocks.
+    lines = cut_lineage(raw.select(
+        name.alias("file_name"), F.col("_metadata.file_block_start").alias("_block"), F.col("value").alias("_line"),
+        F.monotonically_increasing_id().alias("_at")))
+    blocks = lines.groupBy("file_name", "_block").agg(
+        F.min("_at").alias("_first"), F.count("*").alias("_n"), F.min_by("_line", "_at").alias("_header"))
+    w = Window.partitionBy("file_name").orderBy("_block")
+    header = F.transform(F.split(F.translate("_header", '"\r\ufeff', ""), ","), lambda h: F.lower(F.trim(h)))
+    blocks = blocks.select(
+        "file_name", "_block", (F.sum("_n").over(w) - F.col("_n") - F.col("_first")).alias("_shift"),
+        F.first(header).over(w).alias("_names"))
+    fields = F.split(F.translate("_line", '"\r', ""), ",")
+    value = lambda c: F.get(F.col("_fields"), F.array_position("_names", c).cast("int") - 1)
+    placed = lines.join(blocks, ["file_name", "_block"]).withColumns(
+        {"line_no": F.col("_at") + F.col("_shift"), "_fields": fields})
+    return placed.where("line_no > 0").select("file_name", "line_no", *[
+        nan_to_null(F.trim(value(c)).try_cast("double")).alias(c) for c in columns])
+
+
+def _named_by_folder(spark: SparkSession, folder) -> bool:
+    system = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return len(system.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, "file_name=*")) or []) > 0
 
 
 def read_history_rows(spark: SparkSession, path: str) -> DataFrame:
