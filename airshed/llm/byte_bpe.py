@@ -114,7 +114,7 @@ def encode_texts(docs: DataFrame, rank_file: str, text_col: str = "text", chunk_
     encoded = (chunks.repartition("key", "n")
                .mapInArrow(encode_chunks, "key string, n int, ids array<int>, ends array<int>, places array<int>")
                .groupBy("key").applyInArrow(join_chunks, "key string, ids array<int>"))
-    stitched = docs.where(long).withColumn("_key", key).join(encoded, F.col("_key") == F.col("key")) \
+    stitched = docs.where(long).withColumn("_key", key).join(encoded.withColumnRenamed("key", "_key"), "_key") \
         .select(*docs.columns, "ids")
     return docs.where(~long).mapInArrow(encode, schema).unionByName(stitched)
 

@@ -116,10 +116,11 @@ def token_digests(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """How much of each document repeats benchmark passages, and which items they come from."""
     marked = decontamination.benchmark_overlap(_texts(spark, root), read_table(spark, root, "benchmark"))
+    items = F.array_distinct("matches.item")
     return marked.select(
-        "doc_id", "n_words", "n_hit", F.size("hit_items").cast("long").alias("n_items"),
-        F.sha2(F.array_join("hit_items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
-        "longest_hit")
+        "doc_id", "n_words", "n_hit", F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+        F.coalesce(F.array_max("matches.words"), F.lit(0)).cast("long").alias("longest_match"))
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

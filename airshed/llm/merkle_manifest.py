@@ -16,6 +16,9 @@ from airshed.llm.blocks import stored
 
 RUN = 16
 
+#: Runs whose paths are sent to all tasks; more of them are spread evenly by a shuffle.
+MOST_BROADCAST = 5_000
+
 #: The number that the tree above the sources goes by.
 TOP = -1
 
@@ -91,10 +94,12 @@ def _paths(runs: DataFrame, height: int) -> DataFrame:
     distance = 1
     while distance < height:
         known = stored(known, "paths")
-        # Few runs stand so far up, and many point to each of them, so only those are sent.
         wanted = known.where("next is not null").select("next").distinct()
-        above = known.select(key.alias("next"), F.col("path").alias("_path"), F.col("next").alias("_next")) \
-            .join(wanted, "next", "left_semi")
+        above = stored(known.select(key.alias("next"), F.col("path").alias("_path"), F.col("next").alias("_next"))
+                       .join(wanted, "next", "left_semi"), "ancestors")
+        # The higher up, the fewer the runs, and the more point to each. A path has few KB.
+        if above.count() <= MOST_BROADCAST:
+            above = F.broadcast(above)
         known = known.join(above, "next", "left").select(
             "tree", "level", "run", "members",
             F.concat("path", F.coalesce("_path", F.array().cast(SIBLINGS))).alias("path"), F.col("_next").alias("next"))
@@ -120,7 +125,7 @@ def manifest(rows: DataFrame, source_col: str = "source", id_col: str = "doc_id"
     kept = [c for c in rows.columns if c not in ("subroot", "root", "path")]
     held = rows.select(F.struct(*kept).alias("row"), F.col(source_col).alias("source"), F.col(id_col).alias("id"),
                        F.col(digest_col).alias("digest"))
-    ordered = in_order(held, "source", "id", "digest")
+    ordered = in_order(stored(held, "digests"), "source", "id", "digest")
     sources = ordered.groupBy("source").agg(F.min("place").alias("start"), F.count("*").alias("n"))
     sources = stored(in_order(sources, "start").withColumnRenamed("place", "tree"), "sources")
     count, most = sources.agg(F.count("*"), F.coalesce(F.max("n"), F.lit(0))).first()

@@ -8,6 +8,8 @@ are joined by few links. What still lies apart after that is compared in blocks
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -19,12 +21,11 @@ from airshed.llm.text import LOWER, Rolling, Words, mix, pieces, utf8
 SHINGLE_WORDS = 4
 SIMILARITY = 0.8
 
-#: Values in a sketch, and how many of them two sets of the least similarity share but for a chance below 1e-7.
+#: Values in a sketch.
 SKETCH = 32
-SHARED = 12
 
-#: A union sketch may show this much less than the least similarity before a pair is given up (chance below 1e-7).
-LEAST_ESTIMATE = SHARED / SKETCH
+#: The chance that bounds on sketches hide a pair of the least similarity.
+MISSED = 1e-7
 
 PIVOT_ROUNDS = 2
 
@@ -32,6 +33,17 @@ PIVOT_ROUNDS = 2
 GROUP_BLOCK = 400
 
 
+def shared_values(similarity: float) -> int:
+    """How many of the SKETCH smallest values of their union two sets of this similarity share, but for a small chance."""
+    tail, shared = 0.0, 0
+    while tail < MISSED:
+        tail += math.comb(SKETCH, shared) * similarity ** shared * (1 - similarity) ** (SKETCH - shared)
+        shared += 1
+    if not 0 < similarity <= 1 or shared < 2:
+        raise ValueError(f"sketches of {SKETCH} values cannot find pairs of a similarity of {similarity}")
+    return shared - 1
+
+
 def shingle_sets(column, size: int = SHINGLE_WORDS) -> list[np.ndarray]:
     """The distinct shingles of each text as sorted hashes; a shorter text is one shingle, an empty one has none."""
     data, offsets = utf8(column)
@@ -66,17 +78,17 @@ def sketches(docs: DataFrame, text_col: str = "text", size: int = SHINGLE_WORDS)
     return rows.mapInArrow(sketch, "doc_id long, text_key long, n_shingles long, node long, sketch array<long>")
 
 
-def rare_values(sets: DataFrame) -> DataFrame:
+def rare_values(sets: DataFrame, shared: int) -> DataFrame:
     """The inverted lists that are worth reading: rows of value, node and the node's first document.
 
-    Two similar sets share at least SHARED of their k values. So if each drops the most common SHARED - 1 of its own
+    Two similar sets share at least ``shared`` of their values. So if each drops the most common ``shared`` - 1 of its own
     (in one order for all), they still share one. Values of one set only lead nowhere and come first in that order.
     """
     values = sets.select("node", F.col("first.doc_id").alias("born"), F.size("sketch").alias("k"), F.explode("sketch").alias("value"))
     common = values.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
     ranked = values.join(common, "value").withColumn("place", F.row_number().over(
         Window.partitionBy("node").orderBy(F.col("n").desc(), "value")))
-    return ranked.where(F.col("place") >= F.ceil(F.col("k") * SHARED / SKETCH)).select("value", "node", "born")
+    return ranked.where(F.col("place") >= F.ceil(F.col("k") * shared / SKETCH)).select("value", "node", "born")
 
 
 def _plausible(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -87,7 +99,7 @@ def _plausible(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFram
     shared = F.size(F.array_intersect(F.array_intersect("s_a", "s_b"), union))
     sizes = F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b") - 1e-9
     return pairs.join(side("a"), "a").join(side("b"), "b") \
-        .where(sizes & (shared >= LEAST_ESTIMATE * F.size(union))).select("a", "b")
+        .where(sizes & (shared >= shared_values(similarity) / SKETCH * F.size(union))).select("a", "b")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: float, size: int) -> DataFrame:
@@ -197,11 +209,12 @@ def _across(lists: DataFrame, texts: DataFrame, similarity: float, size: int) ->
 
 def _grouped(docs: DataFrame, text_col: str, similarity: float, shingle_words: int) -> DataFrame:
     """The columns of near_duplicates() and ``group``, one node of each group; null for texts without shingles."""
+    shared = shared_values(similarity)
     rows = stored(sketches(docs, text_col, shingle_words), "sketches")
     sets = stored(rows.where("node is not null").groupBy("node").agg(
         F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"),
         F.min(F.struct("doc_id", "text_key")).alias("first")), "sets")
-    lists = stored(rare_values(sets), "lists")
+    lists = stored(rare_values(sets, shared), "lists")
     able = lists.select("node").distinct().join(sets, "node").select("node", "first.*")
     same = F.col("_doc").eqNullSafe(F.col("doc_id")) & (F.col("_key") == F.col("text_key"))
     texts = stored(docs.select(F.col("doc_id").alias("_doc"), F.xxhash64(text_col).alias("_key"),
@@ -233,7 +246,8 @@ def near_duplicates(docs: DataFrame, text_col: str = "text", similarity: float =
 
     Returns a row for each row of ``docs``: doc_id, text_key (a hash of the text), n_shingles and component_id, the
     smallest doc_id of the group. Null and empty texts have no shingles and are linked with nothing. Repeated rows have
-    equal sets and so one group. A null doc_id belongs to its group but never names it, unless no other is there.
+    equal sets and so one group. A null doc_id belongs to its group but never names it, unless no other is there. The
+    lower the similarity, the more candidates are compared; one too low for the sketches is refused.
     """
     return _grouped(docs, text_col, similarity, shingle_words).drop("group")
 

@@ -74,7 +74,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], url_col: str = "url") -> Dat
     columns with the added names are replaced.
     """
     host, path = url_parts(F.col(url_col))
-    pages = pages.withColumns({"host": host, "path": path})
+    pages = pages.drop("ratio").withColumns({"host": host, "path": path})
     rule, verdict = longest_rule(F.col("host"), F.col("path"), rules)
     pages = pages.withColumns({"rule": rule, "verdict": verdict, "_url": F.coalesce(url_col, F.lit(""))})
     urls = pages.groupBy(F.col("_url").alias("url")).agg(F.first("verdict").alias("known"), F.count("*").alias("n"))

@@ -66,7 +66,12 @@ def test_windows_of_words_that_stand_twice_are_removed(docs, texts, no_docs):
     assert repeated_words.repeated_words(no_docs).count() == 0
 
 
-def test_near_duplicates_share_a_component(docs, texts, no_docs):
+@pytest.mark.parametrize("percent", [80, 50])
+def test_near_duplicates_share_a_component(spark, docs, texts, no_docs, percent):
+    if percent == 50:
+        # Made up for the test: versions that differ in ever more words.
+        texts = texts + [(100 + n, " ".join(f"v{i if i % 97 > n else -i}" for i in range(600))) for n in range(0, 60, 4)]
+        docs = spark.createDataFrame(texts, "doc_id long, text string")
     sets = []
     for _, text in texts:
         own = words(lower(text))
@@ -74,14 +79,18 @@ def test_near_duplicates_share_a_component(docs, texts, no_docs):
     group = list(range(len(sets)))
     for a in range(len(sets)):
         for b in range(a):
-            if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 group = [group[b] if g == group[a] else g for g in group]
     want = Counter()
     for (i, _), own, g in zip(texts, sets, group):
         ids = [j for (j, _), h in zip(texts, group) if h == g and j is not None]
         want[i, len(own), min(ids, default=None)] += 1
-    got = near_duplicates.near_duplicates(docs).collect()
+    got = near_duplicates.near_duplicates(docs, similarity=percent / 100).collect()
     assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in got) == want
+    if percent == 50:
+        return
+    with pytest.raises(ValueError):
+        near_duplicates.near_duplicates(docs, similarity=0.2)
     kept = near_duplicates.one_of_each(docs)
     assert kept.columns == docs.columns and kept.count() == len({g for g in group})
     assert near_duplicates.near_duplicates(no_docs).count() == 0
@@ -95,9 +104,22 @@ def test_unrelated_texts_with_one_id_or_none_are_all_kept(spark):
     assert Counter(map(tuple, near_duplicates.one_of_each(docs).collect())) == Counter(rows)
 
 
+def longest_match(text, item):
+    """The size of the longest run of words that both share, and where it first begins in the text."""
+    found = []
+    for start in range(len(text)):
+        for place in range(len(item)):
+            size = 0
+            while start + size < len(text) and place + size < len(item) and text[start + size] == item[place + size]:
+                size += 1
+            found.append((-size, start))
+    return -min(found)[0], min(found)[1]
+
+
 def test_benchmark_windows_are_found(spark, docs, texts, no_docs):
     items = [(1, "BODY1 text1 body4 text2, body9 text3 body16 text4 body25 text5 body36"), (2, "one two"), (3, None),
-             (4, ""), (None, "Étude word0"), (5, "nowhere to be found")]
+             (4, ""), (None, "Étude word0"), (5, "nowhere to be found"),
+             (6, "of text0 body0 " + " ".join(f"body{i * i % 97} text{i}" for i in range(20, 45)))]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     pattern = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
     windows = {}
@@ -115,8 +137,16 @@ def test_benchmark_windows_are_found(spark, docs, texts, no_docs):
                     hit |= set(range(k, k + len(window)))
                     found |= owners
         want[i, len(own), len(hit), tuple(sorted(str(f) for f in found if f is not None))] += 1
-    for block_chars in (10**6, 30):
+    for block_chars in (10**6, 60):
         got = decontamination.benchmark_overlap(docs, benchmark, block_chars=block_chars).collect()
-        assert Counter((r.doc_id, r.n_words, r.n_hit, tuple(r.hit_items)) for r in got) == want
+        assert Counter((r.doc_id, r.n_words, r.n_hit, tuple(m.item for m in r.matches)) for r in got) == want
+        for r in got:
+            own = words(lower(r.text), pattern)
+            for m in r.matches:
+                item = words(lower(dict((str(i), t) for i, t in items)[m.item]), pattern)
+                assert (m.words, m.start) == longest_match(own, item) and \
+                    item[m.item_start:m.item_start + m.words] == own[m.start:m.start + m.words]
+    clean = decontamination.remove_contaminated(docs.withColumn("matches", F.lit(1)), benchmark)
+    assert clean.columns == [*docs.columns, "matches"] and clean.count() == sum(n for w, n in want.items() if not w[2])
     assert decontamination.benchmark_overlap(docs, benchmark.limit(0)).where("n_hit > 0").count() == 0
     assert decontamination.benchmark_overlap(no_docs, benchmark).count() == 0
