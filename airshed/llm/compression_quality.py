@@ -2,8 +2,8 @@
 
 Two compression dictionaries are built from good and from bad labelled texts. Junk that resembles the bad examples is
 smaller under the bad dictionary. The difference of the compressed sizes, normalised by the length and by how far the
-text compresses at all, becomes a probability by logistic calibration on labelled texts that went into neither
-dictionary.
+text compresses at all, becomes a probability by logistic calibration on labelled texts. Those in the dictionaries are
+among them, since they and their copies are scored too.
 """
 
 from __future__ import annotations
@@ -90,7 +90,7 @@ def fit_compression_classifier(docs: DataFrame, labels: DataFrame, label_col: st
     """Fit on at most ``sample_rows`` labelled documents, chosen by a hash of their id.
 
     ``labels`` holds ``doc_id`` and a label of 1 for good and 0 for bad; rows where either is null are left out. Only
-    texts reach the model. Up to 200 texts of each label fill the dictionaries, the others calibrate. Without any labelled
+    texts reach the model. Up to 200 texts of each label fill the dictionaries, and all calibrate. Without any labelled
     text every score is 0.5.
     """
     chosen = (labels.where(F.col("doc_id").isNotNull() & F.col(label_col).isNotNull())
@@ -104,7 +104,7 @@ def fit_compression_classifier(docs: DataFrame, labels: DataFrame, label_col: st
     parts = [min(DICTIONARY_TEXTS, len(texts) // 2) for texts in by_label]
     good, bad = (_dictionary(texts[:n]) for texts, n in zip(by_label, parts))
     sizes = _Sizes(good, bad)
-    rest = [(sizes.features(text), label) for texts, n, label in zip(by_label, parts, (1, 0)) for text in texts[n:]]
+    rest = [(sizes.features(text), label) for texts, n, label in zip(by_label, parts, (1, 0)) for text in texts]
     if not rest:
         return CompressionClassifier(good, bad, np.zeros(10), 0.0)
     x, y = zip(*rest)
