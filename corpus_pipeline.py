@@ -13,8 +13,9 @@ from airshed.sources.tables import read_table
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    scored = scored_documents(docs, read_table(spark, sf_dir, "labels"))
-    return scored.where(F.col("score") >= GOOD_SCORE).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text")
+    scored = scored_documents(rows, read_table(spark, sf_dir, "labels"))
+    return scored.where(F.col("score") >= GOOD_SCORE).select("row.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,8 +25,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that repeat a benchmark passage."""
-    marked = decontamination.benchmark_overlap(docs, read_table(spark, sf_dir, "benchmark"))
-    return marked.where("n_hit = 0").select(*docs.columns)
+    return decontamination.remove_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +34,8 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode each text; the ids stand beside the text that they decode to."""
+    """Encode each text; the ids stand beside the text that they decode to, in place of columns with their names."""
+    docs = docs.drop("n_tokens", "ids")
     encoded = byte_bpe.decode_ids(byte_bpe.encode_texts(docs, rank_file()), rank_file())
     return encoded.withColumns({"text": F.col("decoded").cast("string"), "n_tokens": F.size("ids").cast("long")}) \
         .select(*docs.columns, "n_tokens", "ids")
