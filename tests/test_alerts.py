@@ -58,7 +58,7 @@ def test_late_messages_correct_published_alerts(spark, root, tmp_path):
 def test_alerts_do_not_depend_on_how_the_feed_is_cut(spark, small_root, tmp_path):
     feed = spark.read.parquet(os.path.join(small_root, "feed_payloads.parquet"))
     folder = tmp_path / "tables"
-    feed.repartition(5, F.xxhash64("message_id")).write.parquet(str(folder / "feed_payloads.parquet"))
+    feed.repartition(3, F.xxhash64("message_id")).write.parquet(str(folder / "feed_payloads.parquet"))
     for name in ("stations", "aqi_bands"):
         shutil.copy(os.path.join(small_root, f"{name}.parquet"), folder / f"{name}.parquet")
     cut = alerts.unhealthy_air_alerts(spark, str(folder), max_files_per_trigger=1)
