@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from airshed.functions.levels import aqi_category_code, with_band
 from airshed.functions.values import is_valid
-from airshed.jobs.sql import CURRENT_READINGS, valid
+from airshed.jobs.sql import CURRENT_READINGS, FEED_READINGS, valid
 from airshed.ml.metrics import regression_scores
 from airshed.operators import forecast as fc
 from airshed.operators.cleaning import clean_readings
 from airshed.operators.series import series_windows
 from airshed.schema import DEFAULT_AS_OF, POLLUTANTS, WEATHER
+from airshed.sources.feed import published_forecasts, readings_with_forecasts
 from airshed.sources.tables import load_current_readings, read_table
 
 LATEST_COLUMNS = ["station_id", "datetime", "recency", "aqi", *POLLUTANTS, *WEATHER, "data_quality", "ingest_seq"]
@@ -55,6 +56,27 @@ def forecast_adjust(spark: SparkSession, root: str, days: int = 3, as_of: str =
     return fc.forecast_adjust(base, fc.recent_trend(cur), days=days, as_of=as_of)
 
 
+def published_forecast_check(spark: SparkSession, root: str) -> DataFrame:
+    """How well the feed's own daily PM2.5 forecasts matched what each station then measured, by days ahead."""
+    readings = readings_with_forecasts(read_table(spark, root, "feed_payloads"), read_table(spark, root, "stations"))
+    return fc.daily_forecast_errors(published_forecasts(readings), readings)
+
+
+PUBLISHED_FORECAST_CHECK_SQL = f"""WITH {FEED_READINGS},
+ m AS (SELECT station_id, CAST(datetime AS DATE) AS day,
+   avg(TRY_CAST(json_extract_string(payload, '$.data.iaqi.pm25.v') AS DOUBLE)) AS measured FROM feed GROUP BY 1, 2),
+ l AS (SELECT station_id, datetime, TRY_CAST(json_extract(payload, '$.data.forecast.daily.pm25') AS JSON[]) AS entries
+   FROM feed),
+ e AS (SELECT station_id, datetime, unnest(entries) AS entry, generate_subscripts(entries, 1) AS place FROM l),
+ f AS (SELECT *, TRY_CAST(json_extract_string(entry, '$.day') AS DATE) AS day,
+   TRY_CAST(json_extract_string(entry, '$.avg') AS DOUBLE) AS expected FROM e),
+ d AS (SELECT station_id, day, CAST(day - CAST(datetime AS DATE) AS INTEGER) AS lead_days,
+   arg_max(expected, (datetime, place)) AS expected FROM f WHERE expected IS NOT NULL GROUP BY 1, 2, 3)
+SELECT station_id, lead_days, count(*) AS n, avg(expected - measured) AS bias, avg(abs(expected - measured)) AS mae,
+  sqrt(avg((expected - measured) ** 2)) AS rmse
+FROM d JOIN m USING (station_id, day) WHERE lead_days >= 1 AND measured IS NOT NULL GROUP BY 1, 2"""
+
+
 def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
     """RMSE, MAE and R² per station of the previous-reading AQI predictor."""
     cur = load_current_readings(spark, root).select("station_id", "datetime", "aqi")

@@ -11,8 +11,10 @@ from airshed.functions.levels import with_band
 from airshed.jobs.sql import CURRENT_READINGS, nn
 from airshed.operators import features as feat
 from airshed.operators.cleaning import clean_readings
+from airshed.plans.feature_refresh import REVISION, create_value_features, refresh_features
 from airshed.schema import POLLUTANTS
-from airshed.sources.tables import load_current_readings, read_table
+from airshed.session import work_dir
+from airshed.sources.tables import current_readings, load_current_readings, read_table
 
 KEY = ["station_id", "datetime"]
 
@@ -32,6 +34,22 @@ def change_features(spark: SparkSession, root: str) -> DataFrame:
     return out.select(*KEY, *cols)
 
 
+REFRESH_SINCE = "2025-01-30 00:00:00"
+
+
+def features_refresh(spark: SparkSession, root: str, since: str = REFRESH_SINCE, output: str | None = None) -> DataFrame:
+    """The lag and change features that readings ingested at or after ``since`` add or change.
+
+    Features of the earlier readings are stored first; then only these rows are written into them.
+    """
+    readings = read_table(spark, root, "station_readings")
+    late = F.col("ingested_at") >= F.lit(since).cast("timestamp_ntz")
+    table = create_value_features(spark, f"{output or work_dir(spark, 'features')}/value_features")
+    stored = feat.value_features(current_readings(readings.where(~late)))
+    table.upsert(stored.withColumn(REVISION, F.lit(0)), batch_id="revision-0")
+    return refresh_features(table, current_readings(readings), readings.where(late))
+
+
 CALENDAR_OUTPUT = ["hour", "day_of_week", "day_of_month", "month", "quarter", "year", "is_weekend",
                    "time_of_day", "time_of_day_numeric", "hour_sin", "hour_cos", "day_sin", "day_cos",
                    "month_sin", "month_cos", "is_rush_hour", "is_night"]
@@ -140,6 +158,20 @@ def _change_sql() -> str:
 LAG_FEATURES_SQL = _lag_sql()
 CHANGE_FEATURES_SQL = _change_sql()
 
+
+def _refresh_sql() -> str:
+    earlier = f"FROM (SELECT * FROM station_readings WHERE ingested_at < TIMESTAMP '{REFRESH_SINCE}')"
+    lag, change = (s.replace("FROM station_readings", earlier) for s in (LAG_FEATURES_SQL, CHANGE_FEATURES_SQL))
+    differs = " OR ".join(f"a.{c} IS DISTINCT FROM b.{c}" for c in feat.VALUE_FEATURES)
+    return (f"WITH a AS (SELECT * FROM ({LAG_FEATURES_SQL}) JOIN ({CHANGE_FEATURES_SQL}) USING (station_id, datetime)),\n"
+            f" b AS (SELECT * FROM ({lag}) JOIN ({change}) USING (station_id, datetime))\n"
+            "SELECT a.station_id, a.datetime, CASE WHEN b.station_id IS NULL THEN 'new' ELSE 'changed' END AS change, "
+            f"{', '.join(f'a.{c}' for c in feat.VALUE_FEATURES)}\n"
+            f"FROM a LEFT JOIN b USING (station_id, datetime) WHERE b.station_id IS NULL OR {differs}")
+
+
+FEATURES_REFRESH_SQL = _refresh_sql()
+
 CALENDAR_FEATURES_SQL = f"""WITH {CURRENT_READINGS}
 SELECT station_id, datetime, CAST(hour(datetime) AS INTEGER) AS hour,
   CAST(isodow(datetime) - 1 AS INTEGER) AS day_of_week, CAST(day(datetime) AS INTEGER) AS day_of_month,

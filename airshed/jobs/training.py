@@ -223,30 +223,42 @@ def batch_scoring(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_artifacts_roundtrip(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """Save both tree models, feature list and scaler; reload in a new session and compare predictions."""
+    """Predictions of both tree models before saving, and after loading all that they need in a new session.
+
+    The models are fitted on scaled features, so the loaded feature list and scaler have to be right as well.
+    """
     from airshed.ml import artifacts
     rows = model_rows(spark, root)
     features = ds.feature_columns(rows)
-    train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
-    fitted = {"random_forest": md.fit(md.forest(), train, features),
-              "boosted_trees": md.fit(md.boosted_trees(), train, features)}
-    scaler = artifacts.fit_scaler(train, features)
-    before = {name: md.score(m, test) for name, m in fitted.items()}
-    scores = {name: regression_scores_first(b) for name, b in before.items()}
-    best = max(scores, key=lambda n: scores[n])
     out = output or work_dir(spark, "model-artifacts")
+    scaler = artifacts.fit_scaler(rows.where("split = 'train'"), features)
+    scaled = scaler.transform(rows).drop("raw_features")
+    train, test = scaled.where("split = 'train'"), scaled.where("split = 'test'")
+    fitted = {"random_forest": md.fit(md.forest(), train, ["scaled_features"]),
+              "boosted_trees": md.fit(md.boosted_trees(), train, ["scaled_features"])}
+    before = {name: cut_lineage(md.score(m, test)) for name, m in fitted.items()}
+    best = max(before, key=lambda name: regression_scores_first(before[name]))
     artifacts.save_models(spark, out, fitted, best, features, scaler)
-    fresh = spark.newSession()
-    manifest = artifacts.load_manifest(fresh, out)
-    if manifest["features"] != features:
-        raise ValueError("loaded feature list differs from the saved one")
-    parts = []
-    for name in fitted:
-        after = md.score(artifacts.load_model(out, name), test).withColumnRenamed("prediction", "prediction_after")
-        b = before[name].withColumnRenamed("prediction", "prediction_before").drop("label")
-        parts.append(b.join(after.drop("label"), ["station_id", "datetime"]).select(
-            F.lit(name).alias("model"), "station_id", "datetime", "prediction_before", "prediction_after"))
-    return parts[0].unionByName(parts[1])
+    rows.where("split = 'test'").write.parquet(f"{out}/test_rows")
+    score_saved_models(spark.newSession(), out)
+    after = spark.read.parquet(f"{out}/predictions").withColumnRenamed("prediction", "prediction_after")
+    saved = None
+    for name, scored in before.items():
+        one = scored.select(F.lit(name).alias("model"), "station_id", "datetime", F.col("prediction").alias("prediction_before"))
+        saved = one if saved is None else saved.unionByName(one)
+    return saved.join(after, ["model", "station_id", "datetime"]).select(
+        "model", "station_id", "datetime", "prediction_before", "prediction_after")
+
+
+def score_saved_models(spark: SparkSession, path: str) -> None:
+    """Score the stored test rows with what was saved beside them, and store the predictions there too."""
+    from airshed.ml import artifacts
+    manifest = artifacts.load_manifest(spark, path)
+    rows = spark.read.parquet(f"{path}/test_rows").select("station_id", "datetime", *manifest["features"])
+    scaled = artifacts.load_scaler(path).transform(rows)
+    for name in manifest["models"]:
+        scored = md.score(artifacts.load_model(path, name), scaled, keep=("station_id", "datetime"))
+        scored.withColumn("model", F.lit(name)).write.mode("append").parquet(f"{path}/predictions")
 
 
 def regression_scores_first(scored: DataFrame) -> float:

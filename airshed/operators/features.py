@@ -22,6 +22,9 @@ from airshed.schema import (AQI_LAGS, AQI_WINDOWS, POLLUTANT_LAGS, POLLUTANT_WIN
 LAG_PLAN = [("aqi", AQI_LAGS)] + [(p, POLLUTANT_LAGS) for p in POLLUTANTS]
 ROLLING_PLAN = [("aqi", AQI_WINDOWS)] + [(p, POLLUTANT_WINDOWS) for p in POLLUTANTS]
 CHANGE_COLUMNS = ["aqi", *POLLUTANTS]
+DEEPEST_LAG = max(k for _, lags in LAG_PLAN for k in lags)
+VALUE_FEATURES = [*[f"{c}_lag_{k}" for c, lags in LAG_PLAN for k in lags],
+                  *[f"{c}_{s}" for c in CHANGE_COLUMNS for s in ("diff_1", "diff_2", "pct_change")]]
 
 
 def lag_exprs(w: Window, plan=LAG_PLAN) -> dict[str, Column]:
@@ -65,6 +68,14 @@ def change_features(df: DataFrame, cols=CHANGE_COLUMNS, *, keys=(SERIES_KEY,), o
     return out.drop(*[f"_v_{c}" for c in cols])
 
 
+def value_features(df: DataFrame, *, keys=(SERIES_KEY,), order=TIME_COL, **kw) -> DataFrame:
+    """The columns of ``lag_features`` and ``change_features``, made in one pass over each series."""
+    filled = {f"_v_{c}": nan_to_null(c) for c in CHANGE_COLUMNS}
+    out = series_windows(df.withColumns(filled), lambda w: lag_exprs(w) | _change_with_prev(w, CHANGE_COLUMNS),
+                         keys=keys, order=order, before=DEEPEST_LAG, carry_last=list(filled), **kw)
+    return out.drop(*filled)
+
+
 def _change_with_prev(w: Window, cols) -> dict[str, Column]:
     out = {}
     for c in cols:

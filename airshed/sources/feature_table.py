@@ -20,6 +20,8 @@ from __future__ import annotations
 import json
 import os
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -75,6 +77,30 @@ class FeatureTable:
         meta = self.metadata()
         self._write(batch, meta, meta["version"], batch_id)
 
+    def upsert_groups(self, rows: DataFrame, group: list[str], batch_id: str, most_failures: int = 100) -> DataFrame:
+        """Merge groups of rows so that a group that can't be written doesn't keep out the others.
+
+        All groups are written in one job. Where that fails, they are halved by a hash of ``group`` until the bad ones
+        stand alone. Returns these with their ``error``; more than ``most_failures`` of them mean that the store rather
+        than the data is at fault, and the last error is raised.
+        """
+        failed, parts = [], [(1, 0)]
+        while parts:
+            count, part = parts.pop()
+            chosen = rows.where(F.pmod(F.xxhash64(*group), F.lit(count)) == part)
+            try:
+                self.upsert(chosen, f"{batch_id}-{part}-of-{count}")
+            except (PySparkException, Py4JJavaError) as error:
+                found = chosen.select(*group).distinct().limit(2).collect()
+                if not found or len(failed) == most_failures:
+                    raise
+                if len(found) == 2:
+                    parts += [(2 * count, part), (2 * count, part + count)]
+                else:
+                    failed.append((*found[0], str(error).splitlines()[0]))
+        schema = T.StructType([*rows.select(*group).schema.fields, T.StructField("error", T.StringType())])
+        return self.spark.createDataFrame(failed, schema)
+
     def _write(self, batch: DataFrame, meta: dict, version: int, batch_id: str) -> None:
         cols = [f.name for f in meta["schema"].fields]
         rows = batch.select(*[F.col(f.name).cast(f.dataType) for f in meta["schema"].fields])

@@ -81,3 +81,20 @@ def test_history_ledger_and_dead_letters_account_for_every_row(spark, small_root
     codes = [r.station_code for r in stations.collect()]
     known = source.where(F.lower(F.trim("station_code")).isin(codes) & ~odd).dropDuplicates(["file_name", "line_no"])
     assert letters.where("reason = 'no_time'").count() == known.count() > 0
+
+
+def test_a_bad_batch_fails_alone(spark, tmp_path):
+    """Made-up readings: one value is no number, so only its station's second batch can't be stored."""
+    rows = spark.range(60).select(
+        (F.col("id") % 3).alias("station_id"), F.expr("timestamp_ntz'2024-01-01' + make_dt_interval(0, id)").alias("datetime"),
+        F.lit("made-up.csv").alias("file_name"), F.col("id").alias("line_no"),
+        F.when(F.col("id") == 40, "n/a").otherwise("50").alias("aqi"),
+        *[F.lit(1.0).alias(c) for c in ingest.HISTORY_COLUMNS[5:-2]], F.lit(1).alias("aqi_category_numeric"),
+        F.lit("valid").alias("data_quality"), F.expr("timestamp_ntz'2024-02-01'").alias("exported_at"))
+    table = FeatureTable(spark, str(tmp_path / "table")).create(
+        ingest.history_schema(), ["station_id", "datetime"], "datetime", ["exported_at", "file_name"])
+    ledger, lost = ingest.load_in_batches(rows, table, batch_size=10)
+    assert {(r.station_id, r.batch_no): (r.rows_written, r.rows_failed) for r in ledger.collect()} == {
+        (s, b): (0, 10) if (s, b) == (1, 1) else (10, 0) for s in range(3) for b in range(2)}
+    assert sorted(r.line_no for r in lost.collect()) == list(range(31, 60, 3))
+    assert sorted(r.line_no for r in table.current().collect()) == sorted(set(range(60)) - set(range(31, 60, 3)))
