@@ -109,7 +109,7 @@ def training_set_build(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_O
     from airshed.operators.features import engineer_features
     cleaned = clean_readings(load_current_readings(spark, root), as_of=as_of)
     engineered = engineer_features(cleaned)
-    return lb.labelled_split(engineered).drop("_n_train")
+    return lb.labelled_split(engineered, counted=cleaned).drop("_n_train")
 
 
 _LABELLED_SQL = f"""{CURRENT_READINGS},

@@ -70,15 +70,16 @@ def chronological_split(df: DataFrame, test_fraction: float = 0.2, keys=(SERIES_
 
 
 def labelled_split(df: DataFrame, horizon: int = 1, test_fraction: float = 0.2, target: str = "aqi",
-                   label: str = "label", keys=(SERIES_KEY,), order: str = TIME_COL) -> DataFrame:
+                   label: str = "label", keys=(SERIES_KEY,), order: str = TIME_COL,
+                   counted: DataFrame | None = None) -> DataFrame:
     """:func:`single_step_labels` then :func:`chronological_split`, in one window pass.
 
     Dropping a series' last ``horizon`` rows leaves every earlier row's
     position unchanged, so positions and the labelled series length come
-    straight from the labelling pass.
+    straight from the labelling pass. ``counted`` is that of :func:`series_windows`.
     """
     out = series_windows(df, lambda w: {label: F.lead(F.col(target), horizon).over(w)}, keys=keys, order=order,
-                         after=horizon, keep_position=True)
+                         after=horizon, keep_position=True, counted=counted)
     n = F.col(SIZE) - horizon
     out = out.where(F.col(POS) < n)
     position = F.col(POS) + 1

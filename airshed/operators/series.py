@@ -90,11 +90,15 @@ def _whole_series(d: DataFrame, build, keys, order, carry_last, keep_position) -
 def series_windows(df: DataFrame, build: Callable[[Window], dict[str, Column]], *,
                    keys: Iterable[str] = (SERIES_KEY,), order: str = TIME_COL,
                    before: int = 0, after: int = 0, carry_last: Iterable[str] = (),
-                   target_rows: int = DEFAULT_TARGET_ROWS, keep_position: bool = False) -> DataFrame:
+                   target_rows: int = DEFAULT_TARGET_ROWS, keep_position: bool = False,
+                   counted: DataFrame | None = None) -> DataFrame:
     """Add the columns ``build(w)`` returns, for a window ``w`` over each series.
 
     When no series exceeds ``target_rows`` rows, one plain window per series
-    is used instead; the results are identical.
+    is used instead; the results are identical. To find out, the rows of
+    ``df`` are counted, which runs its plan. Where that is expensive, name in
+    ``counted`` a table that holds at least the same rows, such as the one
+    that ``df`` was made from.
 
     ``w`` is partitioned by chunk and ordered by global position; frames must
     stay within ``before`` rows back and ``after`` rows ahead. ``carry_last``
@@ -105,7 +109,7 @@ def series_windows(df: DataFrame, build: Callable[[Window], dict[str, Column]],
     keys = list(keys)
     carry_last = list(carry_last)
     d = df.withColumn(_EPOCH, _epoch_seconds(order))
-    if not has_long_series(d, keys, target_rows):
+    if not has_long_series(d if counted is None else counted, keys, target_rows):
         return _whole_series(d, build, keys, order, carry_last, keep_position)
     d = assign_chunks(d, keys, target_rows)
 

@@ -57,3 +57,13 @@ def test_chunked_equals_plain(spark):
         for a, b in zip(got, want):
             diff = {k: (a[k], b[k]) for k in a.__fields__ if a[k] != b[k]}
             assert not diff, (target, a.station_id, a.datetime, diff)
+
+
+def test_counting_the_source_rows_changes_nothing(spark):
+    source = spark.createDataFrame(_rows(), "station_id int, datetime timestamp, v double")
+    df = source.where("v > 3")
+    rows = lambda d: sorted(tuple(r) for r in d.select("station_id", "datetime", "back", POS, SIZE).fillna(-1.0).collect())
+    build = lambda w: {"back": F.lag("v", 2).over(w)}
+    want = rows(series_windows(df, build, before=2, keep_position=True))
+    for target in (df.count(), 40):
+        assert rows(series_windows(df, build, before=2, keep_position=True, target_rows=target, counted=source)) == want
