@@ -3,11 +3,11 @@
 Order matters: every statistic (medians, quartiles, z-scores, percentiles) is
 taken over the rows the previous step left. Rows are not removed as they
 fail; they are tagged with the first step that rejects them, so the cleaned
-table and the per-step audit come from one pass. Per-station statistics are
-grouped aggregates (partially aggregated before the shuffle, so a hot station
-is combined map-side) joined back on the station key; adaptive execution
-broadcasts the small statistics side when its measured size allows. Lineage
-is cut after each dependent statistic so the plan stays linear.
+table and the per-step audit come from one pass. The readings are stored once.
+Each step adds its limits to a table with one row per station, and the next
+step reads the stored rows again and judges them by the limits so far. So only
+grouped aggregates pass a shuffle, partially aggregated before it, which
+combines a hot station map-side.
 """
 
 from __future__ import annotations
@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 from airshed.functions.values import is_present, nan_to_null
 from airshed.operators.series import series_windows
 from airshed.schema import DEFAULT_AS_OF, DOMAIN_BOUNDS, GASES, POLLUTANTS, SERIES_KEY, TIME_COL, WEATHER
-from airshed.session import cut_lineage
+from airshed.session import cut_lineage, store
 
 # Step numbers and names of the cleaning audit, in execution order.
 STEPS = [(1, "valid_aqi"), (2, "particulates"), (3, "gas_median"), (4, "iqr_aqi"), (5, "iqr_pm25"),
          (6, "zscore_pm25"), (7, "iqr_pm10"), (8, "zscore_pm10"), (9, "domain_range"), (10, "future"),
          (11, "ratio_band"), (12, "smooth")]
+# The limits of at most this many stations are sent to every task; those of more are joined through a shuffle.
+BROADCAST_SERIES = 100_000
 DROP = "_drop_step"
 FILLED = "_filled"
 CLEAN_COLUMNS = [SERIES_KEY, TIME_COL, "aqi", *POLLUTANTS, *[f"{p}_raw" for p in POLLUTANTS],
@@ -50,32 +52,25 @@ def _reject(df: DataFrame, step: int, keep: Column) -> DataFrame:
     return df.withColumn(DROP, F.when(fails, F.lit(step)).otherwise(F.col(DROP)))
 
 
-def _with_stats(df: DataFrame, keys: list[str], aggs: list[Column]) -> DataFrame:
-    stats = df.where(_alive()).groupBy(*keys).agg(*aggs)
-    return df.join(stats, keys, "left")
-
-
 def iqr_fences(x: Column, multiplier: float = 1.5) -> list[Column]:
     q = F.percentile(x, [0.25, 0.75])
     iqr = q[1] - q[0]
     return [(q[0] - F.lit(multiplier) * iqr).alias("_lower"), (q[1] + F.lit(multiplier) * iqr).alias("_upper")]
 
 
-def _iqr_step(df: DataFrame, keys, step: int, column: str, multiplier: float) -> DataFrame:
-    d = _with_stats(df, keys, iqr_fences(F.col(column), multiplier))
-    d = _reject(d, step, F.col(column).between(F.col("_lower"), F.col("_upper")))
-    return cut_lineage(d.drop("_lower", "_upper"))
+def _iqr_step(step: int, column: str, multiplier: float) -> tuple[int, list[Column], Column]:
+    low, high = f"_lower_{step}", f"_upper_{step}"
+    aggs = [c.alias(n) for c, n in zip(iqr_fences(F.col(column), multiplier), [low, high])]
+    return step, aggs, F.col(column).between(F.col(low), F.col(high))
 
 
-def _zscore_step(df: DataFrame, keys, step: int, column: str, threshold: float, min_rows: int) -> DataFrame:
-    x = F.col(column)
-    d = _with_stats(df, keys, [F.count(F.lit(1)).alias("_rows"), F.avg(x).alias("_mean"),
-                               F.stddev_pop(x).alias("_sd")])
-    keep = F.when(F.col("_rows") <= min_rows, F.lit(True)).when(
-        x.isNull(), F.lit(False)).when(F.col("_sd") == 0, F.lit(True)).otherwise(
-        F.try_divide(F.abs(x - F.col("_mean")), F.col("_sd")) < F.lit(threshold))
-    d = _reject(d, step, keep)
-    return cut_lineage(d.drop("_rows", "_mean", "_sd"))
+def _zscore_step(step: int, column: str, threshold: float, min_rows: int) -> tuple[int, list[Column], Column]:
+    x, rows, mean, sd = F.col(column), f"_rows_{step}", f"_mean_{step}", f"_sd_{step}"
+    aggs = [F.count(F.lit(1)).alias(rows), F.avg(x).alias(mean), F.stddev_pop(x).alias(sd)]
+    keep = F.when(F.col(rows) <= min_rows, F.lit(True)).when(
+        x.isNull(), F.lit(False)).when(F.col(sd) == 0, F.lit(True)).otherwise(
+        F.try_divide(F.abs(x - F.col(mean)), F.col(sd)) < F.lit(threshold))
+    return step, aggs, keep
 
 
 def domain_condition(bounds=DOMAIN_BOUNDS, temperature_bound: bool = True) -> Column:
@@ -109,32 +104,48 @@ def tag_cleaning_steps(current: DataFrame, *, as_of=DEFAULT_AS_OF, keys=(SERIES_
     # 2: negative pollutants are unknown; both particulate readings are required.
     d = d.withColumns({p: F.when(F.col(p) >= 0, F.col(p)) for p in POLLUTANTS})
     d = _reject(d, 2, F.col("pm25").isNotNull() & F.col("pm10").isNotNull())
+    d = store(d)
     # 3: gas gaps take the station median of the surviving rows.
-    d = _with_stats(d, keys, [F.percentile(F.col(g), 0.5).alias(f"_med_{g}") for g in GASES])
+    limits = cut_lineage(d.where(_alive()).groupBy(*keys).agg(
+        *[F.percentile(F.col(g), 0.5).alias(f"_med_{g}") for g in GASES]))
+    small = limits.count() <= BROADCAST_SERIES
+    ratio = ratio_expr(F.col("pm25"), F.col("aqi"))
+    low, high = F.col("_band")[0], F.col("_band")[1]
+    steps = [
+        # 4-8: quartile fences and z-scores, each on the rows the last step left.
+        _iqr_step(4, "aqi", iqr_multiplier),
+        _iqr_step(5, "pm25", iqr_multiplier),
+        _zscore_step(6, "pm25", z_threshold, z_min_rows),
+        _iqr_step(7, "pm10", iqr_multiplier),
+        _zscore_step(8, "pm10", z_threshold, z_min_rows),
+        # 9: physically plausible values only.
+        (9, [], domain_condition(temperature_bound=temperature_bound)),
+        # 10: nothing later than the as-of time.
+        (10, [], F.col(time_col) <= as_of_literal(as_of)),
+        # 11: the PM2.5-to-AQI ratio inside the station's own percentile band.
+        # Rounding keeps the order, so only ratios outside the exact band need it.
+        (11, [F.percentile(ratio, list(ratio_band)).alias("_band")], ratio.between(low, high) | F.round(
+            ratio, ratio_digits).between(F.round(low, ratio_digits), F.round(high, ratio_digits))),
+    ]
+    for i, (_, aggs, _) in enumerate(steps):
+        if aggs:
+            found = _judged(d, limits, keys, steps[:i], small).where(_alive()).groupBy(*keys).agg(*aggs)
+            limits = cut_lineage(limits.join(found, keys, "left"))
+    return _judged(d, limits, keys, steps, small).select(*d.columns, FILLED)
+
+
+def _judged(d: DataFrame, limits: DataFrame, keys: list[str], steps: list[tuple], small: bool) -> DataFrame:
+    """Rows with their gas gaps filled, tagged with the first of ``steps`` whose limits reject them."""
+    d = d.join(F.broadcast(limits) if small else limits, keys, "left")
     filled = F.lit(0)
     for g in GASES:
         filled = filled + (_alive() & F.col(g).isNull() & F.col(f"_med_{g}").isNotNull()).cast("int")
     d = d.withColumn(FILLED, filled)
     d = d.withColumns({g: F.when(_alive(), F.coalesce(F.col(g), F.col(f"_med_{g}"))).otherwise(F.col(g))
-                       for g in GASES}).drop(*[f"_med_{g}" for g in GASES])
-    d = cut_lineage(d)
-    # 4-8: quartile fences and z-scores, each on the rows the last step left.
-    d = _iqr_step(d, keys, 4, "aqi", iqr_multiplier)
-    d = _iqr_step(d, keys, 5, "pm25", iqr_multiplier)
-    d = _zscore_step(d, keys, 6, "pm25", z_threshold, z_min_rows)
-    d = _iqr_step(d, keys, 7, "pm10", iqr_multiplier)
-    d = _zscore_step(d, keys, 8, "pm10", z_threshold, z_min_rows)
-    # 9: physically plausible values only.
-    d = _reject(d, 9, domain_condition(temperature_bound=temperature_bound))
-    # 10: nothing later than the as-of time.
-    d = _reject(d, 10, F.col(time_col) <= as_of_literal(as_of))
-    # 11: the PM2.5-to-AQI ratio inside the station's own percentile band.
-    r = ratio_expr(F.col("pm25"), F.col("aqi"))
-    d = _with_stats(d, keys, [F.percentile(F.when(_alive(), r), list(ratio_band)).alias("_band")])
-    keep = F.round(r, ratio_digits).between(F.round(F.col("_band")[0], ratio_digits),
-                                           F.round(F.col("_band")[1], ratio_digits))
-    d = _reject(d, 11, keep).drop("_band")
-    return d
+                       for g in GASES})
+    # One flat expression: a tag for each step, made from the tag before, would grow with every step.
+    fails = [F.when(~F.coalesce(keep, F.lit(False)), F.lit(step)) for step, _, keep in steps]
+    return d.withColumn(DROP, F.coalesce(F.col(DROP), *fails))
 
 
 def centred_median3(w: Window, c: str) -> Column:

@@ -7,7 +7,8 @@ whose width adapts to the series' own reading rate, so chunks hold roughly
 ``target_rows`` rows. Every chunk receives copies of the ``before`` rows that
 precede it and the ``after`` rows that follow it ("halo" rows), so any window
 frame within ``[-before, after]`` rows is evaluated exactly, chunk by chunk,
-in parallel. Positions are global within the series.
+in parallel. Positions are global within the series. The rows are stored first,
+since chunks and halos are found from their times; they pass one shuffle.
 
 Series shorter than ``target_rows`` form a single chunk and get no halo rows.
 """
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.schema import SERIES_KEY, TIME_COL
+from airshed.session import cut_lineage, store
 
 POS = "_pos"        # 0-based position of the row in its series
 SIZE = "_n"         # number of rows in the series
@@ -27,7 +29,6 @@ CHUNK = "_chunk"
 OWN = "_own"
 DEFAULT_TARGET_ROWS = 250_000
 _EPOCH = "_epoch_s"
-_HELPERS = [CHUNK, OWN, "_rn", "_c", "_start", "_end", "_next", "_prev", "_width", _EPOCH]
 
 
 def carry_name(c: str) -> str:
@@ -63,13 +64,46 @@ def has_long_series(df: DataFrame, keys: list[str], target_rows: int) -> bool:
     return counts.where(F.col("_cnt") > target_rows).limit(1).count() > 0
 
 
-def assign_chunks(df: DataFrame, keys: list[str], target_rows: int) -> DataFrame:
-    """Add ``_chunk``: a time bucket whose width suits the series' reading rate."""
-    stats = series_widths(df, keys, target_rows)
-    d = df.join(stats, keys, "left")
-    chunk = F.when(F.col("_width").isNull(), F.lit(0).cast("bigint")).otherwise(
-        F.floor(F.col(_EPOCH) / F.col("_width")).cast("bigint"))
-    return d.withColumn(CHUNK, chunk)
+def _edge_times(d: DataFrame, keys: list[str], rows: int, last: bool, name: str) -> DataFrame:
+    """Per chunk, the times of its last (or first) ``rows`` rows."""
+    t = F.col(_EPOCH)
+    w = Window.partitionBy(*keys, CHUNK).orderBy(t.desc() if last else t)
+    edge = d.select(*keys, CHUNK, _EPOCH).withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= rows)
+    return edge.groupBy(*keys, CHUNK).agg(F.collect_list(_EPOCH).alias(name))
+
+
+def _halo_bound(times: str, w: Window, rows: int, latest: bool) -> Column:
+    """The time of the ``rows``-th row beyond a chunk, from the edge times of the chunks in ``w``."""
+    near = F.sort_array(F.flatten(F.collect_list(times).over(w)), not latest)
+    return F.get(near, F.least(F.lit(rows), F.size(near)) - 1)
+
+
+def chunk_table(d: DataFrame, keys: list[str], before: int, after: int, carry_last: list[str]) -> DataFrame:
+    """Per chunk of the long series: ``_own`` describes it, ``_others`` the chunks whose halo may reach into it.
+
+    Each is a struct of the chunk, the position of its first row, the series' length, the times that its halo rows
+    lie between, and the carried values.
+    """
+    aggs = [F.count(F.lit(1)).alias("_c"), F.min(_EPOCH).alias("_first"), F.max(_EPOCH).alias("_last")]
+    aggs += [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(_EPOCH))).alias(f"_last_{c}") for c in carry_last]
+    chunks = d.groupBy(*keys, CHUNK).agg(*aggs)
+    wk = Window.partitionBy(*keys).orderBy(CHUNK)
+    earlier = wk.rowsBetween(Window.unboundedPreceding, -1)
+    since, until = F.col("_first"), F.col("_last")
+    if before:
+        chunks = chunks.join(_edge_times(d, keys, before, True, "_lasts"), [*keys, CHUNK])
+        since = F.coalesce(_halo_bound("_lasts", wk.rowsBetween(-before, -1), before, True), since)
+    if after:
+        chunks = chunks.join(_edge_times(d, keys, after, False, "_firsts"), [*keys, CHUNK])
+        until = F.coalesce(_halo_bound("_firsts", wk.rowsBetween(1, after), after, False), until)
+    own = F.struct(F.col(CHUNK).alias("chunk"), F.coalesce(F.sum("_c").over(earlier), F.lit(0)).alias("start"),
+                   F.sum("_c").over(Window.partitionBy(*keys)).alias("size"), since.alias("since"), until.alias("until"),
+                   *[F.last(F.col(f"_last_{c}"), ignorenulls=True).over(earlier).alias(carry_name(c)) for c in carry_last])
+    chunks = chunks.select(*keys, CHUNK, "_first", "_last", own.alias("_own"))
+    # A halo comes from at most `before` chunks behind and `after` chunks ahead, since every chunk holds a row.
+    others = F.collect_list("_own").over(wk.rowsBetween(-after, before))
+    return chunks.select(*keys, CHUNK, "_own", F.filter(others, lambda x: (x["chunk"] != F.col(CHUNK)) & (
+        x["since"] <= F.col("_last")) & (x["until"] >= F.col("_first"))).alias("_others"))
 
 
 def _whole_series(d: DataFrame, build, keys, order, carry_last, keep_position) -> DataFrame:
@@ -111,60 +145,33 @@ def series_windows(df: DataFrame, build: Callable[[Window], dict[str, Column]],
     d = df.withColumn(_EPOCH, _epoch_seconds(order))
     if not has_long_series(d if counted is None else counted, keys, target_rows):
         return _whole_series(d, build, keys, order, carry_last, keep_position)
-    d = assign_chunks(d, keys, target_rows)
-
-    aggs = [F.count(F.lit(1)).alias("_c")]
-    for c in carry_last:
-        aggs.append(F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(_EPOCH))).alias(f"_last_{c}"))
-    chunks = d.groupBy(*keys, CHUNK).agg(*aggs)
-    wk = Window.partitionBy(*keys).orderBy(CHUNK)
-    cols = [*keys, CHUNK, "_c",
-            F.coalesce(F.sum("_c").over(wk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_start"),
-            F.sum("_c").over(Window.partitionBy(*keys)).alias(SIZE)]
-    for c in carry_last:
-        cols.append(F.last(F.col(f"_last_{c}"), ignorenulls=True)
-                    .over(wk.rowsBetween(Window.unboundedPreceding, -1)).alias(carry_name(c)))
-    chunks = chunks.select(*cols).withColumn("_end", F.col("_start") + F.col("_c") - 1)
-    # A chunk's halo comes from at most `before` chunks behind it and `after`
-    # chunks ahead, since every chunk holds at least one row.
-    extra = []
-    if before:
-        extra.append(F.collect_list(F.struct(F.col(CHUNK).alias("chunk"), F.col("_start").alias("start")))
-                     .over(wk.rowsBetween(1, before)).alias("_next"))
-    if after:
-        extra.append(F.collect_list(F.struct(F.col(CHUNK).alias("chunk"), F.col("_end").alias("end")))
-                     .over(wk.rowsBetween(-after, -1)).alias("_prev"))
-    if extra:
-        chunks = chunks.select("*", *extra)
-
-    wc = Window.partitionBy(*keys, CHUNK).orderBy(F.col(order), F.col(_EPOCH))
-    rows = d.withColumn("_rn", F.row_number().over(wc)).drop("_width")
-    rows = rows.join(chunks, [*keys, CHUNK], "inner")
-    rows = rows.withColumn(POS, F.col("_start") + F.col("_rn") - 1)
-
-    parts = [rows.withColumn(OWN, F.lit(True))]
-    if before:
-        tail = rows.where(F.col(POS) > F.col("_end") - before)
-        tail = tail.withColumn("_t", F.explode("_next")).where(F.col(POS) >= F.col("_t.start") - before)
-        parts.append(tail.withColumn(CHUNK, F.col("_t.chunk")).drop("_t").withColumn(OWN, F.lit(False)))
-    if after:
-        head = rows.where(F.col(POS) < F.col("_start") + after)
-        head = head.withColumn("_t", F.explode("_prev")).where(F.col(POS) <= F.col("_t.end") + after)
-        parts.append(head.withColumn(CHUNK, F.col("_t.chunk")).drop("_t").withColumn(OWN, F.lit(False)))
-    u = parts[0]
-    for p in parts[1:]:
-        u = u.unionByName(p)
-    if carry_last:
-        # Halo rows came with their own chunk's carry; every row of a chunk
-        # needs the carry of the chunk it is evaluated in.
-        whole = Window.partitionBy(*keys, CHUNK)
-        u = u.withColumns({carry_name(c): F.max(F.when(F.col(OWN), F.col(carry_name(c)))).over(whole)
-                           for c in carry_last})
-    w = Window.partitionBy(*keys, CHUNK).orderBy(POS)
+    # Only long series are cut, so the tables of widths and chunks are small.
+    d = store(d)
+    widths = F.broadcast(series_widths(d, keys, target_rows).where("_width is not null"))
+    # Rows without a time come first, as in a window.
+    d = d.withColumn(_EPOCH, F.coalesce(_EPOCH, F.lit(-2 ** 60)))
+    cut = F.floor(F.col(_EPOCH) / F.col("_width")).cast("bigint")
+    chunks = cut_lineage(chunk_table(d.join(widths, keys).withColumn(CHUNK, cut), keys, before, after, carry_last))
+
+    # A row goes to its own chunk and to those whose halo it is part of. Short series have one chunk, without a number.
+    rows = d.join(widths, keys, "left").withColumn("_home", cut).drop("_width")
+    rows = rows.join(F.broadcast(chunks.withColumnRenamed(CHUNK, "_home")), [*keys, "_home"], "left")
+    t = F.col(_EPOCH)
+    halo = F.filter("_others", lambda x: F.when(x["chunk"] > F.col("_home"), t >= x["since"]).otherwise(t <= x["until"]))
+    rows = rows.withColumn("_at", F.explode(F.when(F.col("_own").isNull(), F.array("_own")).otherwise(
+        F.concat(F.array("_own"), halo)))).drop("_own", "_others")
+    rows = rows.withColumns({CHUNK: F.col("_at.chunk"), OWN: F.col("_at.chunk").eqNullSafe(F.col("_home"))})
+
+    whole = Window.partitionBy(*keys, CHUNK)
+    ahead = F.count_if(F.col("_home") < F.col(CHUNK)).over(whole)
+    u = rows.withColumns({
+        POS: F.coalesce(F.col("_at.start"), F.lit(0)) + F.row_number().over(whole.orderBy(F.col(order), t)) - 1 - ahead,
+        SIZE: F.coalesce(F.col("_at.size"), F.count(F.lit(1)).over(whole)),
+        **{carry_name(c): F.col("_at")[carry_name(c)] for c in carry_last}}).drop("_at", "_home")
+    w = whole.orderBy(POS)
     new_cols = build(w)
     out = u.select("*", *[expr.alias(name) for name, expr in new_cols.items()]).where(F.col(OWN))
-    drop = _HELPERS + [carry_name(c) for c in carry_last]
+    drop = [CHUNK, OWN, _EPOCH] + [carry_name(c) for c in carry_last]
     if not keep_position:
         drop += [POS, SIZE]
     return out.drop(*drop)
-

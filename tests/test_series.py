@@ -67,3 +67,21 @@ def test_counting_the_source_rows_changes_nothing(spark):
     want = rows(series_windows(df, build, before=2, keep_position=True))
     for target in (df.count(), 40):
         assert rows(series_windows(df, build, before=2, keep_position=True, target_rows=target, counted=source)) == want
+
+
+def test_windows_on_windows_do_not_repeat_their_input(spark, capsys):
+    df = spark.createDataFrame(_rows(), "station_id int, datetime timestamp, v double")
+    sizes = []
+    for name in ("one", "two", "three"):
+        df = series_windows(df, lambda w: {name: F.lag("v", 2).over(w)}, before=2, after=1, target_rows=40)
+        df.explain()
+        sizes.append(capsys.readouterr().out.count("Window ["))
+    assert sizes == sizes[:1] * 3
+
+
+def test_rows_without_a_time_come_first(spark):
+    df = spark.createDataFrame([*_rows(), (1, None, 7.0)], "station_id int, datetime timestamp, v double")
+    build = lambda w: {"back": F.lag("v", 1).over(w)}
+    rows = lambda target: sorted((r.station_id, str(r.datetime), str(r.back), r[POS], r[SIZE]) for r in series_windows(
+        df, build, before=1, keep_position=True, target_rows=target).collect())
+    assert rows(40) == rows(10_000)
