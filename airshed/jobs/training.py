@@ -11,7 +11,7 @@ from airshed.ml import models as md
 from airshed.operators import labels as lb
 from airshed.operators.cleaning import clean_readings
 from airshed.schema import DEFAULT_AS_OF, IMPUTED_FLAGS, POLLUTANTS, WEATHER
-from airshed.session import cut_lineage, work_dir
+from airshed.session import cut_lineage, store, work_dir
 from airshed.sources.tables import load_current_readings
 
 
@@ -296,8 +296,8 @@ def sequence_model(spark: SparkSession, root: str, min_windows: int = 20, as_of:
     """A pooled ridge model on scaled, flattened windows of past readings, scored on test windows."""
     from airshed.ml.sequences import fit_sequence_model
     cleaned = clean_readings(load_current_readings(spark, root), as_of=as_of)
-    split = cut_lineage(lb.labelled_split(cleaned))
-    windows = cut_lineage(lb.sequence_windows(split))
+    split = store(lb.labelled_split(cleaned))
+    windows = store(lb.sequence_windows(split))
     return fit_sequence_model(spark, windows, split.where("split = 'train'"), min_windows)
 
 
