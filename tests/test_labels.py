@@ -2,7 +2,10 @@
 
 from datetime import datetime, timedelta
 
-from airshed.operators import labels as lb
+import pytest
+
+from airshed.jobs import training
+from airshed.operators import labels as lb, series
 
 
 def test_labelled_split_equals_two_passes(spark):
@@ -17,3 +20,16 @@ def test_labelled_split_equals_two_passes(spark):
         assert sorted(got.columns) == sorted(want.columns)
         key = lambda r: (r.station_id, r.datetime)
         assert sorted(got.select(*want.columns).collect(), key=key) == sorted(want.collect(), key=key)
+
+
+@pytest.mark.parametrize("job", [training.model_rows, training.training_set_build])
+def test_looking_for_long_series_repeats_no_windows(spark, small_root, monkeypatch, job):
+    plans, find = [], series.has_long_series
+
+    def noted(df, *args):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return find(df, *args)
+
+    monkeypatch.setattr(series, "has_long_series", noted)
+    job(spark, small_root)
+    assert len(plans) == 3 and not any("Window" in p for p in plans)
