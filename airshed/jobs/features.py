@@ -42,7 +42,7 @@ def features_refresh(spark: SparkSession, root: str, since: str = REFRESH_SINCE,
 
     Features of the earlier readings are stored first; then only these rows are written into them.
     """
-    readings = read_table(spark, root, "station_readings")
+    readings = read_table(spark, root, "station_readings").select(*KEY, *feat.CHANGE_COLUMNS, "ingest_seq", "ingested_at")
     late = F.col("ingested_at") >= F.lit(since).cast("timestamp_ntz")
     table = create_value_features(spark, f"{output or work_dir(spark, 'features')}/value_features")
     stored = feat.value_features(current_readings(readings.where(~late)))

@@ -7,7 +7,7 @@ and only rows that differ from the stored ones are written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,6 +47,15 @@ def rows_to_compute(current: DataFrame, firsts: DataFrame) -> DataFrame:
     return d.join(start, SERIES_KEY, "left").where(F.col(TIME_COL) >= F.coalesce("_start", FIRST)).drop("_start")
 
 
+def features_digest() -> Column:
+    """The same 128 bits for rows whose features are all equal; null equals null, NaN equals NaN and 0 equals -0.
+
+    Hashes pass over nulls, so they also take in which features are null.
+    """
+    values = [*[F.isnull(c) for c in VALUE_FEATURES], *VALUE_FEATURES]
+    return F.struct(F.xxhash64(F.lit(0), *values).alias("low"), F.xxhash64(F.lit(1), *values).alias("high"))
+
+
 def refresh_features(table: FeatureTable, current: DataFrame, batch: DataFrame) -> DataFrame:
     """Write the features that a batch of readings adds or changes, and return them with ``change``: new or changed.
 
@@ -57,13 +66,12 @@ def refresh_features(table: FeatureTable, current: DataFrame, batch: DataFrame)
     fresh = value_features(cut_lineage(rows_to_compute(current, firsts))).where(F.col(TIME_COL) >= F.col(FIRST))
     log = table.read_log()
     revision = (log.agg(F.max(REVISION)).first()[0] or 0) + 1
-    reached = log.join(firsts, SERIES_KEY).where(F.col(TIME_COL) >= F.col(FIRST))
-    stored = table.latest_of(reached).select(*KEY, F.struct(*VALUE_FEATURES).alias("_stored"))
-    differs = F.lit(False)
-    for c in VALUE_FEATURES:
-        differs = differs | ~F.col(c).eqNullSafe(F.col("_stored")[c])
+    # Digests are compared, so the stored features pass no shuffle.
+    reached = log.select(*KEY, REVISION, features_digest().alias("_stored")).join(firsts, SERIES_KEY).where(
+        F.col(TIME_COL) >= F.col(FIRST))
+    stored = latest_per_key(reached, KEY, [F.col(REVISION).desc()]).select(*KEY, "_stored")
     known = F.col("_stored").isNotNull()
-    changes = cut_lineage(fresh.join(stored, KEY, "left").where(~known | differs).select(
+    changes = cut_lineage(fresh.join(stored, KEY, "left").where(~known | (features_digest() != F.col("_stored"))).select(
         *KEY, F.when(known, "changed").otherwise("new").alias("change"), *VALUE_FEATURES))
     table.upsert(changes.withColumn(REVISION, F.lit(revision)), batch_id=f"revision-{revision}")
     return changes

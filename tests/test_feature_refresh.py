@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from airshed.operators.features import VALUE_FEATURES, value_features
-from airshed.plans.feature_refresh import REVISION, create_value_features, refresh_features
+from airshed.plans.feature_refresh import REVISION, create_value_features, features_digest, refresh_features
 from airshed.schema import POLLUTANTS
 
 
@@ -39,3 +39,13 @@ def test_refresh_writes_what_changed(spark, tmp_path):
         assert _rows(changes) == {k: v for k, v in afresh.items() if before.get(k) != v}
         assert {(r.station_id, r.datetime) for r in changes.where("change = 'new'").collect()} == set(afresh) - set(before)
         assert refresh_features(table, frame(rows), frame(batch)).isEmpty()
+
+
+def test_digests_differ_as_features_do(spark):
+    """Only the digest of the stored features is compared, so it has to tell nulls in different places apart."""
+    rest = [1.0] * (len(VALUE_FEATURES) - 2)
+    pairs = [(0.0, 0.0), (0.0, None), (None, 0.0), (None, None), (float("nan"), None), (float("nan"), float("nan"))]
+    d = spark.createDataFrame([(*p, *rest) for p in pairs], ", ".join(f"{c} double" for c in VALUE_FEATURES))
+    assert d.select(features_digest()).distinct().count() == len(pairs)
+    same = spark.createDataFrame([(0.0, 0.0, *rest), (-0.0, -0.0, *rest)], d.schema)
+    assert same.select(features_digest()).distinct().count() == 1
