@@ -13,7 +13,7 @@ from airshed.operators import features as feat
 from airshed.operators.cleaning import clean_readings
 from airshed.plans.feature_refresh import REVISION, create_value_features, refresh_features
 from airshed.schema import POLLUTANTS
-from airshed.session import work_dir
+from airshed.session import store, work_dir
 from airshed.sources.tables import current_readings, load_current_readings, read_table
 
 KEY = ["station_id", "datetime"]
@@ -95,7 +95,7 @@ def pollutant_interactions(spark: SparkSession, root: str) -> DataFrame:
 
 def features_engineer(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned readings with the full engineered feature set; incomplete rows removed."""
-    cleaned = clean_readings(load_current_readings(spark, root))
+    cleaned = store(clean_readings(load_current_readings(spark, root)))
     return feat.engineer_features(cleaned)
 
 
@@ -105,7 +105,7 @@ def feature_summary(spark: SparkSession, root: str) -> DataFrame:
     One pass over the engineered rows: completeness is a row-local test
     counted per station, so nothing is engineered twice.
     """
-    cleaned = clean_readings(load_current_readings(spark, root))
+    cleaned = store(clean_readings(load_current_readings(spark, root)))
     engineered = feat.engineer_features(cleaned, drop_incomplete=False)
     complete = feat.complete_row_condition(engineered)
     per_station = engineered.groupBy("station_id").agg(F.count(F.lit(1)).alias("rows_in"),

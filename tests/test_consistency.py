@@ -41,3 +41,17 @@ def test_complete_row_condition_matches_row_by_row(spark):
     def ok(r):
         return all(v is not None and not (isinstance(v, float) and (math.isnan(v) or math.isinf(v))) for v in r)
     assert got == sorted(r[0] for r in rows if ok(r))
+
+
+def test_features_are_made_from_stored_cleaned_readings(spark, tmp_path):
+    """Looking for long series counts the cleaned readings, so they must not be cleaned again for it."""
+    from pyspark.sql import functions as F
+
+    from airshed.schema import POLLUTANTS, WEATHER
+    rows = spark.range(60).select(
+        F.lit(1).cast("long").alias("station_id"), F.col("id").alias("ingest_seq"),
+        F.expr("timestamp_ntz'2024-01-01' + make_dt_interval(0, int(id))").alias("datetime"),
+        *[(F.lit(20.0) + F.col("id") % 7).alias(c) for c in ["aqi", *POLLUTANTS, *WEATHER]])
+    rows.write.parquet(str(tmp_path / "station_readings.parquet"))
+    for job in (features.features_engineer, features.feature_summary):
+        assert "Join" not in job(spark, str(tmp_path))._jdf.queryExecution().optimizedPlan().toString()
